@@ -7,16 +7,32 @@ All output goes below the shared folder the cluster names in
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def work_root(spark: SparkSession, *parts: str) -> str:
-    """A folder below the session's shared checkpoint directory."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be configured (`spark.checkpoint.dir`). Only a
+    local-mode session without one gets a fresh private folder, set on the
+    session so that every later call agrees.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; the pipeline needs a shared folder to write layers")
-    return "/".join([root.rstrip("/"), "storemart", *parts])
+    root = tempfile.mkdtemp(prefix="storemart-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def work_root(spark: SparkSession, *parts: str) -> str:
+    """A folder below the session's shared checkpoint directory."""
+    return "/".join([checkpoint_root(spark).rstrip("/"), "storemart", *parts])
 
 
 def warehouse_for(spark: SparkSession, source: str) -> str:
