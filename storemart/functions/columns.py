@@ -15,8 +15,8 @@ from storemart.config import DEFAULT, Settings
 MONEY = "decimal(18,2)"
 
 # Till time formats, tried in this order: day-first without seconds, then ISO with seconds.
-DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-ISO_SECONDS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DAY_FIRST = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+ISO_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -43,28 +43,28 @@ def to_int(c: str | Column) -> Column:
     return _col(c).cast("int")
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _digits(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).cast("int")
 
 
 def parse_till_time(c: str | Column) -> Column:
     """Wall-clock till time as TIMESTAMP_NTZ, or NULL when no known format fits.
 
-    Tries `d/M/yyyy H:mm` (day first) and then `yyyy-MM-dd HH:mm:ss`. The parts
-    are assembled with `try_make_timestamp_ntz`, so the session time zone and
-    daylight-saving gaps can never move a till time, and an impossible date such
-    as 31 February gives NULL rather than an error.
+    Tries `dd/MM/yyyy HH:mm` (day first) and then `yyyy-MM-dd HH:mm:ss`. Each
+    format is recognised by its exact shape, its digits are read from fixed
+    positions and assembled with `try_make_timestamp_ntz`. So the session time
+    zone and daylight-saving gaps can never move a till time, an impossible
+    date such as 31 February gives NULL, and no row ever reaches a parser for
+    the other format (which would cost an exception per row).
     """
     c = _col(c)
     day_first = F.try_make_timestamp_ntz(
-        _part(c, DAY_FIRST, 3), _part(c, DAY_FIRST, 2), _part(c, DAY_FIRST, 1),
-        _part(c, DAY_FIRST, 4), _part(c, DAY_FIRST, 5), F.lit(0),
+        _digits(c, 7, 4), _digits(c, 4, 2), _digits(c, 1, 2), _digits(c, 12, 2), _digits(c, 15, 2), F.lit(0)
     )
     iso = F.try_make_timestamp_ntz(
-        _part(c, ISO_SECONDS, 1), _part(c, ISO_SECONDS, 2), _part(c, ISO_SECONDS, 3),
-        _part(c, ISO_SECONDS, 4), _part(c, ISO_SECONDS, 5), _part(c, ISO_SECONDS, 6),
+        _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2), _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)
     )
-    return F.coalesce(F.when(c.rlike(DAY_FIRST), day_first), F.when(c.rlike(ISO_SECONDS), iso))
+    return F.when(c.rlike(DAY_FIRST), day_first).when(c.rlike(ISO_SECONDS), iso)
 
 
 def fiscal_year_no(d: str | Column, s: Settings = DEFAULT) -> Column:

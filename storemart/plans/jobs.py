@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from storemart.operators import profile as pr
 from storemart.operators import stage as st
 from storemart.operators.measures import MEASURES, Measures
 from storemart.operators.model import (
+    Staged,
     Star,
     build_star as lazy_star,
     dim_account,
@@ -44,8 +46,39 @@ def _raw(spark: SparkSession, source: str) -> Raw:
     return Raw.load(spark, source)
 
 
+_STAGED_CACHE: dict[tuple, DataFrame] = {}
+
+
+def staged_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
+    """Staged till lines, built once per session and source and kept in memory and on disk.
+
+    Every report starts from these lines, so the scan, parse and deduplication
+    run once per session. A lost executor recomputes its blocks from lineage.
+    """
+    key = (id(spark), source.rstrip("/"), s)
+    cached = _STAGED_CACHE.get(key)
+    if cached is None:
+        cached = st.stage_pos_lines(_raw(spark, source).pos_lines, s).persist(StorageLevel.MEMORY_AND_DISK)
+        _STAGED_CACHE[key] = cached
+    return cached
+
+
+def _staged(spark: SparkSession, source: str, s: Settings = DEFAULT):
+    raw = _raw(spark, source)
+    pos = staged_lines(spark, source, s)
+    return Staged(
+        pos_lines=pos,
+        branches=st.stage_branches(raw.branches),
+        items=st.stage_items(raw.item_master, st.latest_till_price(pos, s)),
+        item_costs=st.stage_costs(raw.item_cost_history, s),
+        accounts=st.stage_accounts(raw.gl_accounts, s),
+        ledger=st.stage_ledger(raw.gl_ledger),
+        budget=st.unpivot_budget(raw.budget_wide),
+    )
+
+
 def _star(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Star:
-    return lazy_star(stage_all(_raw(spark, source), s), s)
+    return lazy_star(_staged(spark, source, s), s)
 
 
 def _measures(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Measures:
@@ -94,7 +127,7 @@ def stage_pos_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) ->
         raise ck.CheckFailed(f"{waterfall['unexplained']} till lines are not explained by the waterfall", [])
     wh = _warehouse(spark, source)
     root = wh.layer("staged")
-    pl.write_layer({"stg_pos_lines": st.stage_pos_lines(raw.pos_lines, s)}, root)
+    pl.write_layer({"stg_pos_lines": staged_lines(spark, source, s)}, root)
     staged = pl.read_layer(spark, root, ["stg_pos_lines"])["stg_pos_lines"]
     pl.write_layer({"stg_pos_sales": st.sales_lines(staged, s), "stg_pos_voids": st.void_lines(staged, s)}, root)
     return staged
@@ -103,7 +136,7 @@ def stage_pos_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) ->
 def stage_reference_data(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     """Stage stores, items, costs, accounts, ledger and budget; gate on keys, references and coverage."""
     raw = _raw(spark, source)
-    staged = stage_all(raw, s)
+    staged = _staged(spark, source, s)
     first, last = pl.budget_month_range(raw.budget_wide)
     gate = ck.union_all([
         ck.key_surplus(staged.items, ("item_code",)).select(F.lit("item_code_repeats").alias("check_name"), "violations"),
@@ -125,7 +158,7 @@ def stage_reference_data(spark: SparkSession, source: str, s: Settings = DEFAULT
 
 
 def table_row_counts(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
-    staged = stage_all(_raw(spark, source), s)
+    staged = _staged(spark, source, s)
     tables = {
         "stg_pos_sales": st.sales_lines(staged.pos_lines, s), "stg_pos_voids": st.void_lines(staged.pos_lines, s),
         "stg_branches": staged.branches, "stg_items": staged.items, "stg_item_costs": staged.item_costs,
@@ -140,7 +173,7 @@ def table_row_counts(spark: SparkSession, source: str, s: Settings = DEFAULT) ->
 def staging_stop_checks(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     raw = _raw(spark, source)
     first, last = pl.budget_month_range(raw.budget_wide)
-    return ck.staging_stop_checks(raw.pos_lines, stage_all(raw, s), first, last, s)
+    return ck.staging_stop_checks(raw.pos_lines, _staged(spark, source, s), first, last, s)
 
 
 def row_waterfall(spark: SparkSession, source: str) -> DataFrame:
@@ -179,23 +212,20 @@ def build_dim_account(spark: SparkSession, source: str) -> DataFrame:
 
 def build_dim_item(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     raw = _raw(spark, source)
-    staged = st.stage_pos_lines(raw.pos_lines, s)
-    return dim_item(st.stage_items(raw.item_master, st.latest_till_price(staged, s)))
+    return dim_item(st.stage_items(raw.item_master, st.latest_till_price(staged_lines(spark, source, s), s)))
 
 
 def build_dim_date(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
-    staged = st.stage_pos_lines(_raw(spark, source).pos_lines, s)
-    return fiscal_calendar(sale_date_bounds(staged), s)
+    return fiscal_calendar(sale_date_bounds(staged_lines(spark, source, s)), s)
 
 
 def build_fact_sales(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     raw = _raw(spark, source)
-    staged = st.stage_pos_lines(raw.pos_lines, s)
-    return fact_sales(st.sales_lines(staged, s), st.stage_costs(raw.item_cost_history, s))
+    return fact_sales(st.sales_lines(staged_lines(spark, source, s), s), st.stage_costs(raw.item_cost_history, s))
 
 
 def build_fact_voids(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
-    return fact_voids(st.void_lines(st.stage_pos_lines(_raw(spark, source).pos_lines, s), s))
+    return fact_voids(st.void_lines(staged_lines(spark, source, s), s))
 
 
 def build_fact_opex(spark: SparkSession, source: str) -> DataFrame:
@@ -355,11 +385,11 @@ def vat_inclusion_probe(spark: SparkSession, source: str, fiscal_year: int, fina
 
 
 def top_discount_branches(spark: SparkSession, source: str, k: int = 4) -> DataFrame:
-    return pr.top_discounters(st.stage_pos_lines(_raw(spark, source).pos_lines), k)
+    return pr.top_discounters(staged_lines(spark, source), k)
 
 
 def item_price_history(spark: SparkSession, source: str, item_code: str) -> DataFrame:
-    return pr.price_history(st.stage_pos_lines(_raw(spark, source).pos_lines), item_code)
+    return pr.price_history(staged_lines(spark, source), item_code)
 
 
 def ledger_by_account(spark: SparkSession, source: str) -> DataFrame:
@@ -380,11 +410,11 @@ def budget_shape(spark: SparkSession, source: str) -> DataFrame:
 
 
 def branch_time_coverage(spark: SparkSession, source: str) -> DataFrame:
-    return pr.time_coverage(st.stage_pos_lines(_raw(spark, source).pos_lines))
+    return pr.time_coverage(staged_lines(spark, source))
 
 
 def latest_till_price(spark: SparkSession, source: str) -> DataFrame:
-    return st.latest_till_price(st.stage_pos_lines(_raw(spark, source).pos_lines))
+    return st.latest_till_price(staged_lines(spark, source))
 
 
 def approx_transactions_by_branch_month(spark: SparkSession, source: str, rsd: float = 0.005) -> DataFrame:
