@@ -257,7 +257,9 @@ def reconcile(fact_sales: DataFrame, fact_opex: DataFrame, dim_account: DataFram
         for m in ("Sales", "GP", "EBITDA")
     ]
     long = wide.select("period", F.inline(F.array(*metrics)))
-    return long.withColumn("difference", F.round("ours", 2) - F.round("theirs", 2))
+    cents = "decimal(38,2)"
+    diff = F.round("ours", 2).cast(cents) - F.round("theirs", 2).cast(cents)
+    return long.withColumn("difference", diff.cast("double"))
 
 
 def reconciliation_check(recon: DataFrame, fact_sales: DataFrame, controls: DataFrame, s: Settings = DEFAULT) -> DataFrame:
