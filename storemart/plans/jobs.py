@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.config import DEFAULT, Settings
-from storemart.functions import fiscal_year_no
 from storemart.operators import checks as ck
 from storemart.operators import profile as pr
 from storemart.operators import stage as st
@@ -34,7 +33,6 @@ from storemart.operators.model import (
     fiscal_calendar,
     open_branch_months as months_open,
     sale_date_bounds,
-    stage_all,
 )
 from storemart.plans import pipeline as pl
 from storemart.plans import reports as rp

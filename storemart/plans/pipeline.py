@@ -19,7 +19,7 @@ from storemart.config import DEFAULT, Settings
 from storemart.operators import checks as ck
 from storemart.operators import stage as st
 from storemart.operators.frames import union_all
-from storemart.operators.model import STAR_TABLES, Staged, Star, build_star, fiscal_calendar, sale_date_bounds, stage_all
+from storemart.operators.model import STAR_TABLES, Staged, Star, build_star, stage_all
 from storemart.sources.layers import read_layer, write_layer
 from storemart.sources.raw import RAW_TABLES, Raw
 
