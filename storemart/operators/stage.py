@@ -56,10 +56,11 @@ def copy_order(df: DataFrame, keys: tuple[str, ...] = LINE_KEY, first: str = "so
     """Window over copies of one key, the copy to keep first.
 
     The lowest `first` wins; the remaining columns only break ties between
-    interchangeable copies, so reruns always keep the same row.
+    copies in the same file, so reruns always keep the same row. NULLs sort
+    last there, so a complete copy is preferred to one with missing values.
     """
     rest = [c for c in df.columns if c not in keys and c != first]
-    return Window.partitionBy(*keys).orderBy(F.col(first).asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest])
+    return Window.partitionBy(*keys).orderBy(F.col(first).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest])
 
 
 def rank_copies(typed: DataFrame, keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
