@@ -101,13 +101,28 @@ def star_key_checks(star: Star) -> DataFrame:
     return with_passed(union_all([labelled(key_surplus(tables[t], k), "table_name", t) for t, k in KEYS.items()]))
 
 
+def unmatched_per_link(fact: DataFrame, links: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Rows of one fact with no match in each linked dimension, counted in a single pass.
+
+    Each dimension contributes its distinct keys with a marker; a left join
+    keeps every fact row exactly once, and one aggregate counts the rows whose
+    marker is missing per link. A NULL value never matches.
+    """
+    df = fact.select(*{c for c, _, _, _ in links})
+    for i, (col, dim, dim_col, _) in enumerate(links):
+        keys = dim.select(F.col(dim_col).alias(f"_k{i}")).distinct().withColumn(f"_m{i}", F.lit(True))
+        df = df.join(keys, F.col(col) == F.col(f"_k{i}"), "left")
+    counts = df.agg(*[F.count_if(F.col(f"_m{i}").isNull()).cast("bigint").alias(f"_v{i}") for i in range(len(links))])
+    rows = [F.struct(F.lit(name).alias("link"), F.col(f"_v{i}").alias("violations")) for i, (_, _, _, name) in enumerate(links)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def star_reference_checks(star: Star) -> DataFrame:
     tables = star.tables()
-    parts = [
-        labelled(unmatched(tables[f], c, tables[d], dc), "link", f"{f}.{c}")
-        for f, c, d, dc in LINKS
-    ]
-    return with_passed(union_all(parts))
+    facts: dict[str, list] = {}
+    for f, c, d, dc in LINKS:
+        facts.setdefault(f, []).append((c, tables[d], dc, f"{f}.{c}"))
+    return with_passed(union_all([unmatched_per_link(tables[f], links) for f, links in facts.items()]))
 
 
 def sales_rule_checks(fact_sales: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -127,11 +142,21 @@ def sales_rule_checks(fact_sales: DataFrame, s: Settings = DEFAULT) -> DataFrame
     return with_passed(long)
 
 
-def row_conservation_check(raw_pos: DataFrame, fact_sales: DataFrame, fact_voids: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Every distinct raw key is a sale, a void or a test ring, and nowhere twice."""
+def row_conservation_check(
+    raw_pos: DataFrame, fact_sales: DataFrame, fact_voids: DataFrame, s: Settings = DEFAULT, staged_lines: DataFrame | None = None
+) -> DataFrame:
+    """Every distinct raw key is a sale, a void or a test ring, and nowhere twice.
+
+    A test key is a key whose kept copy is a test ring. Staging keeps one copy
+    per key and then drops test rings, so their number is the distinct typed
+    keys less the staged lines; both are counted from key columns alone.
+    """
     raw_keys = raw_pos.select("txn_id", "line_no").distinct().agg(F.count(F.lit(1)).alias("raw_keys"))
-    kept = st.dedupe_by_priority(st.type_pos_lines(raw_pos).drop("txn_text"))
-    test_keys = kept.agg(F.count_if(st.is_test_line(s)).alias("test_keys"))
+    typed_keys = raw_pos.select(F.trim("txn_id").alias("k1"), F.trim("line_no").cast("int").alias("k2")).distinct()
+    staged = st.stage_pos_lines(raw_pos, s) if staged_lines is None else staged_lines
+    test_keys = side_by_side(
+        typed_keys.agg(F.count(F.lit(1)).alias("_kept")), staged.agg(F.count(F.lit(1)).alias("_staged"))
+    ).select((F.col("_kept") - F.col("_staged")).alias("test_keys"))
     sales = fact_sales.agg(F.count(F.lit(1)).alias("sales_rows"))
     voids = fact_voids.agg(F.count(F.lit(1)).alias("void_rows"))
     one = side_by_side(raw_keys, sales, voids, test_keys)
@@ -295,7 +320,10 @@ def row_waterfall(raw_pos: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return one.unpivot([], reasons, "reason", "lines")
 
 
-def run_data_checks(star: Star, raw_pos: DataFrame, raw_ledger: DataFrame, controls: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def run_data_checks(
+    star: Star, raw_pos: DataFrame, raw_ledger: DataFrame, controls: DataFrame, s: Settings = DEFAULT,
+    staged_lines: DataFrame | None = None,
+) -> DataFrame:
     """The sixteen final checks, all evaluated, in a fixed order."""
     keys = star_key_checks(star)
     links = star_reference_checks(star)
@@ -322,7 +350,7 @@ def run_data_checks(star: Star, raw_pos: DataFrame, raw_ledger: DataFrame, contr
         (4, "dimension_keys", keyed(keys, "table_name", ["dim_date", "dim_branch", "dim_item", "dim_account"])),
         (5, "sales_void_links", links_of("fact_sales", "fact_voids")),
         (6, "ledger_budget_links", links_of("fact_opex", "fact_budget")),
-        (7, "rows_conserved", row_conservation_check(raw_pos, star.fact_sales, star.fact_voids, s).select("violations")),
+        (7, "rows_conserved", row_conservation_check(raw_pos, star.fact_sales, star.fact_voids, s, staged_lines).select("violations")),
         (8, "ledger_total", ledger.select(F.col("total_off").alias("violations"))),
         (9, "sales_nulls", rule("null_values")),
         (10, "ledger_budget_nulls", ledger.select((F.col("null_ledger") + F.col("null_budget")).alias("violations"))),

@@ -260,7 +260,9 @@ def sales_rule_checks(spark: SparkSession, source: str) -> DataFrame:
 
 def row_conservation_check(spark: SparkSession, source: str) -> DataFrame:
     star = _star(spark, source)
-    return ck.row_conservation_check(_raw(spark, source).pos_lines, star.fact_sales, star.fact_voids)
+    return ck.row_conservation_check(
+        _raw(spark, source).pos_lines, star.fact_sales, star.fact_voids, staged_lines=staged_lines(spark, source)
+    )
 
 
 def ledger_total_check(spark: SparkSession, source: str) -> DataFrame:
@@ -292,7 +294,9 @@ def reconciliation_check(spark: SparkSession, source: str, controls: DataFrame)
 def run_data_checks(spark: SparkSession, source: str, controls: DataFrame) -> DataFrame:
     """All sixteen final checks; evaluated together, failing only after all ran."""
     raw = _raw(spark, source)
-    return ck.run_data_checks(_star(spark, source), raw.pos_lines, raw.gl_ledger, controls)
+    return ck.run_data_checks(
+        _star(spark, source), raw.pos_lines, raw.gl_ledger, controls, staged_lines=staged_lines(spark, source)
+    )
 
 
 def staged_sales_by_cutoff(spark: SparkSession, source: str, controls: DataFrame) -> DataFrame:
