@@ -304,6 +304,26 @@ def reconciliation_check(recon: DataFrame, fact_sales: DataFrame, controls: Data
 # ---------------------------------------------------------------- gates and suites
 
 
+WATERFALL_REASONS = ("duplicate", "test", "void", "sale", "unexplained")
+
+
+def staging_tally(raw_pos: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """One row: lines whose time fits neither format, and the waterfall reasons, in one pass."""
+    ranked = st.rank_copies(st.type_pos_lines(raw_pos).drop("txn_text"))
+    reason = (
+        F.when(F.col("copy_no") > 1, "duplicate")
+        .when(st.is_test_line(s), "test")
+        .when(F.col("txn_type") == s.void_type, "void")
+        .when(F.col("txn_type").isin(*s.sale_types), "sale")
+        .otherwise("unexplained")
+    )
+    tagged = ranked.select(reason.alias("reason"), F.col("txn_ts").isNull().alias("unparsed"))
+    return tagged.agg(
+        F.count_if("unparsed").cast("bigint").alias("unparsed"),
+        *[F.count_if(F.col("reason") == r).cast("bigint").alias(r) for r in WATERFALL_REASONS],
+    )
+
+
 def row_waterfall(raw_pos: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Tag every raw till row with the first reason that explains it, and count."""
     ranked = st.rank_copies(st.type_pos_lines(raw_pos).drop("txn_text"))
@@ -372,12 +392,11 @@ def run_data_checks(
 def staging_stop_checks(raw_pos: DataFrame, staged, budget_first_month, budget_last_month, s: Settings = DEFAULT) -> DataFrame:
     """The staging gate, in the order the run stops on."""
     sales = st.sales_lines(staged.pos_lines, s)
-    typed = st.type_pos_lines(raw_pos)
-    waterfall = row_waterfall(raw_pos, s)
+    tally = staging_tally(raw_pos, s)
     coverage = budget_coverage_diff(staged.budget, staged.branches, budget_first_month, budget_last_month, s)
     parts = [
-        ("unparsed_timestamps", count_where(typed, F.col("txn_ts").isNull())),
-        ("unexplained_lines", waterfall.filter(F.col("reason") == "unexplained").select(F.col("lines").alias("violations"))),
+        ("unparsed_timestamps", tally.select(F.col("unparsed").alias("violations"))),
+        ("unexplained_lines", tally.select(F.col("unexplained").alias("violations"))),
         ("sales_key_repeats", key_surplus(sales, ("txn_id", "line_no"))),
         ("item_code_repeats", key_surplus(staged.items, ("item_code",))),
         ("sales_unknown_branch", unmatched(sales, "branch_code", staged.branches, "branch_code")),

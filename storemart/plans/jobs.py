@@ -116,13 +116,11 @@ def landing_audit(spark: SparkSession, source: str) -> DataFrame:
 def stage_pos_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     """Staged till lines after the timestamp and row-accounting gates; writes staged sales and voids."""
     raw = _raw(spark, source)
-    typed = st.type_pos_lines(raw.pos_lines)
-    unparsed = typed.filter(F.col("txn_ts").isNull()).count()
-    if unparsed:
-        raise ck.CheckFailed(f"{unparsed} till lines have a time in neither known format", [])
-    waterfall = {r["reason"]: r["lines"] for r in ck.row_waterfall(raw.pos_lines, s).collect()}
-    if waterfall.get("unexplained", 0):
-        raise ck.CheckFailed(f"{waterfall['unexplained']} till lines are not explained by the waterfall", [])
+    tally = ck.staging_tally(raw.pos_lines, s).first()
+    if tally["unparsed"]:
+        raise ck.CheckFailed(f"{tally['unparsed']} till lines have a time in neither known format", [tally])
+    if tally["unexplained"]:
+        raise ck.CheckFailed(f"{tally['unexplained']} till lines are not explained by the waterfall", [tally])
     wh = _warehouse(spark, source)
     root = wh.layer("staged")
     pl.write_layer({"stg_pos_lines": staged_lines(spark, source, s)}, root)
