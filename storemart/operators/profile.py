@@ -248,3 +248,13 @@ def time_coverage(staged: DataFrame) -> DataFrame:
     )
 
 
+
+
+def preview(df: DataFrame, columns: list[str] | None = None, where=None, order_by: list | None = None, n: int = 20) -> DataFrame:
+    """A small listing: chosen columns, an optional filter and order, the first n rows."""
+    out = df if where is None else df.filter(where)
+    if columns:
+        out = out.select(*columns)
+    if order_by:
+        out = out.orderBy(*order_by)
+    return out.limit(n)

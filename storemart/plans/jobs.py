@@ -548,3 +548,9 @@ def measures_at_any_grain(
     names = names or list(MEASURES)
     by = by or ["fiscal_year_no", "branch_code"]
     return _measures(spark, source).evaluate(names, by, where)
+
+
+def branch_opex_by_month(spark: SparkSession, source: str, branch_code: str, fiscal_year: int | None = None) -> DataFrame:
+    """One store's operating and other ledger costs per account, by month, for a fiscal year (latest by default)."""
+    star = _star(spark, source)
+    return rp.branch_opex_by_month(star, branch_code, fiscal_year or latest_fiscal_year(star))

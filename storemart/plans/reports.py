@@ -360,3 +360,25 @@ def staged_sales_by_cutoff(fact_sales: DataFrame, controls: DataFrame, s: Settin
     return labelled.join(c, F.upper(F.col("period")) == F.col("_key"), "left").select(
         "period", ours.alias("ours"), "theirs", (ours - F.col("theirs")).alias("gap")
     )
+
+
+def branch_opex_by_month(star: Star, branch_code: str, fiscal_year: int, s: Settings = DEFAULT) -> DataFrame:
+    """One store's ledger cost per account, months across, for one fiscal year.
+
+    The month columns are the fiscal months of the year, named like `Mar 2024`,
+    so the pivot needs no pass over the data to find them.
+    """
+    first = date(fiscal_year - (0 if s.first_fiscal_month == 1 else 1), s.first_fiscal_month, 1)
+    months = [date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1) for i in range(12)]
+    labels = [m.strftime("%b %Y") for m in months]
+    acc = star.dim_account.select("account_code", "account_name", "pl_group")
+    ledger = star.fact_opex.filter(
+        (F.col("branch_code") == branch_code) & (fiscal_year_no("month_start", s) == fiscal_year)
+    ).withColumn("month_label", F.date_format("month_start", "MMM yyyy"))
+    wide = ledger.groupBy("account_code").pivot("month_label", labels).agg(F.sum("amount_excl").cast("double"))
+    total = ledger.groupBy("account_code").agg(F.sum("amount_excl").cast("double").alias("Total"))
+    return (
+        wide.join(total, "account_code").join(acc, "account_code", "left")
+        .select("account_code", "account_name", "pl_group", *labels, "Total")
+        .orderBy("account_code")
+    )
