@@ -308,36 +308,36 @@ WATERFALL_REASONS = ("duplicate", "test", "void", "sale", "unexplained")
 
 
 def staging_tally(raw_pos: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """One row: lines whose time fits neither format, and the waterfall reasons, in one pass."""
-    ranked = st.rank_copies(st.type_pos_lines(raw_pos).drop("txn_text"))
-    reason = (
-        F.when(F.col("copy_no") > 1, "duplicate")
-        .when(st.is_test_line(s), "test")
-        .when(F.col("txn_type") == s.void_type, "void")
-        .when(F.col("txn_type").isin(*s.sale_types), "sale")
-        .otherwise("unexplained")
+    """One row: lines whose time fits neither format, and the waterfall reasons.
+
+    Duplicates are all rows less the kept copies; the other reasons are
+    counted over the kept copies only. Keeping one copy per key uses the
+    limited window (a partial limit runs before the shuffle), so even a key
+    repeated across a third of all rows never lands whole in one task.
+    """
+    typed = st.type_pos_lines(raw_pos).drop("txn_text")
+    everything = typed.agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("txn_ts").isNull()).cast("bigint").alias("unparsed")
+    )
+    kept = st.dedupe_by_priority(typed)
+    test = st.is_test_line(s)
+    typ = F.col("txn_type")
+    reasons = kept.agg(
+        F.count(F.lit(1)).alias("_kept"),
+        F.count_if(test).cast("bigint").alias("test"),
+        F.count_if(~test & (typ == s.void_type)).cast("bigint").alias("void"),
+        F.count_if(~test & typ.isin(*s.sale_types)).cast("bigint").alias("sale"),
+        F.count_if(~test & (typ.isNull() | ~typ.isin(s.void_type, *s.sale_types))).cast("bigint").alias("unexplained"),
     )
-    tagged = ranked.select(reason.alias("reason"), F.col("txn_ts").isNull().alias("unparsed"))
-    return tagged.agg(
-        F.count_if("unparsed").cast("bigint").alias("unparsed"),
-        *[F.count_if(F.col("reason") == r).cast("bigint").alias(r) for r in WATERFALL_REASONS],
+    one = side_by_side(everything, reasons)
+    return one.select(
+        "unparsed", (F.col("_rows") - F.col("_kept")).cast("bigint").alias("duplicate"), "test", "void", "sale", "unexplained"
     )
 
 
 def row_waterfall(raw_pos: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Tag every raw till row with the first reason that explains it, and count."""
-    ranked = st.rank_copies(st.type_pos_lines(raw_pos).drop("txn_text"))
-    reason = (
-        F.when(F.col("copy_no") > 1, "duplicate")
-        .when(st.is_test_line(s), "test")
-        .when(F.col("txn_type") == s.void_type, "void")
-        .when(F.col("txn_type").isin(*s.sale_types), "sale")
-        .otherwise("unexplained")
-    )
-    tagged = ranked.select(reason.alias("reason"))
-    reasons = ["duplicate", "test", "void", "sale", "unexplained"]
-    one = tagged.agg(*[F.count_if(F.col("reason") == r).cast("bigint").alias(r) for r in reasons])
-    return one.unpivot([], reasons, "reason", "lines")
+    """Every raw till row under the first reason that explains it: duplicate, test, void, sale, unexplained."""
+    return staging_tally(raw_pos, s).unpivot([], list(WATERFALL_REASONS), "reason", "lines")
 
 
 def run_data_checks(

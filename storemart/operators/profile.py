@@ -6,7 +6,7 @@ small summary; none of them changes data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.config import DEFAULT, Settings
@@ -94,9 +94,19 @@ def orphan_codes(raw_pos: DataFrame, item_master: DataFrame) -> DataFrame:
 
 
 def duplicate_key_rows(raw_pos: DataFrame, keys: tuple[str, ...] = ("txn_id", "line_no")) -> DataFrame:
-    """Every row whose key occurs more than once, compared exactly as written."""
-    w = Window.partitionBy(*keys)
-    return raw_pos.withColumn("_n", F.count(F.lit(1)).over(w)).filter(F.col("_n") > 1).drop("_n")
+    """Every row whose key occurs more than once, compared exactly as written.
+
+    Keys are counted with a partial aggregate, and the rows are found by a
+    NULL-safe semi join against the repeated keys, so a heavily repeated key
+    is split by the join's skew handling rather than sorted in one task.
+    """
+    repeated = raw_pos.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    r = repeated.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return raw_pos.join(r, cond, "left_semi")
 
 
 def category_spellings(item_master: DataFrame) -> DataFrame:

@@ -63,11 +63,6 @@ def copy_order(df: DataFrame, keys: tuple[str, ...] = LINE_KEY, first: str = "so
     return Window.partitionBy(*keys).orderBy(F.col(first).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest])
 
 
-def rank_copies(typed: DataFrame, keys: tuple[str, ...] = LINE_KEY) -> DataFrame:
-    """Add `copy_no`: 1 on the kept copy of each key, 2 and up on duplicates."""
-    return typed.withColumn("copy_no", F.row_number().over(copy_order(typed, keys)))
-
-
 def dedupe_by_priority(df: DataFrame, keys: tuple[str, ...] = LINE_KEY, first: str = "source_file") -> DataFrame:
     """One row per key: the copy from the lowest `first` value."""
     w = copy_order(df, keys, first)

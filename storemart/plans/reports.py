@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.config import DEFAULT, Settings
@@ -246,8 +246,7 @@ def closure_review(m: Measures, branch_code: str, n: int) -> DataFrame:
     traded = m.star.fact_sales.filter(F.col("branch_code") == branch_code).select(
         F.trunc("txn_date", "month").alias("month_start")
     ).distinct()
-    w = Window.orderBy(F.col("month_start").desc())
-    last_n = traded.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select("month_start")
+    last_n = traded.orderBy(F.col("month_start").desc()).limit(n)
     sel = monthly.join(last_n, "month_start", "left_semi")
     sales, ly = F.sum("Sales"), F.sum("`Sales LY`")
     return sel.agg(
