@@ -61,6 +61,13 @@ def staged_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Dat
     return cached
 
 
+def release_staged_lines() -> None:
+    """Unpersist and forget every session's kept staged lines, e.g. after the extracts changed."""
+    for df in _STAGED_CACHE.values():
+        df.unpersist()
+    _STAGED_CACHE.clear()
+
+
 def _staged(spark: SparkSession, source: str, s: Settings = DEFAULT):
     raw = _raw(spark, source)
     pos = staged_lines(spark, source, s)

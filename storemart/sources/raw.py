@@ -73,3 +73,14 @@ class Raw:
 
     def replace(self, **changes: DataFrame) -> "Raw":
         return Raw(**{**self.tables(), **changes})
+
+
+def read_control_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Finance's control totals from CSV (period and three amounts), cast to numbers, lineage dropped."""
+    raw = land_csv(spark, path)
+    return raw.select(
+        F.trim("period").alias("period"),
+        F.trim("net_sales_excl_vat").cast("double").alias("net_sales_excl_vat"),
+        F.trim("gross_profit").cast("double").alias("gross_profit"),
+        F.trim("ebitda").cast("double").alias("ebitda"),
+    )
