@@ -201,42 +201,89 @@ def open_branch_months(spark: SparkSession, source: str, first_month: date | Non
 # ---------------------------------------------------------------- star tables
 
 
+def _gate_and_write(spark: SparkSession, source: str, layer: str, name: str, df: DataFrame, gates: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Stop at the first failing gate, then write the table by full replacement and return the written copy."""
+    if gates:
+        results = ck.with_passed(ck.union_all([
+            g.select(F.lit(gate).alias("check_name"), F.col("violations").cast("bigint").alias("violations")) for gate, g in gates
+        ]))
+        pl.stop_at_first_failure(results, "check_name", f"{name} gate")
+    root = _warehouse(spark, source).layer(layer)
+    pl.write_layer({name: df}, root)
+    return pl.read_layer(spark, root, [name])[name]
+
+
 def build_cost_intervals(spark: SparkSession, source: str) -> DataFrame:
-    return st.stage_costs(_raw(spark, source).item_cost_history)
+    """Item cost history as validity intervals; writes the staged cost table."""
+    costs = st.stage_costs(_raw(spark, source).item_cost_history)
+    return _gate_and_write(spark, source, "staged", "stg_item_costs", costs, [])
 
 
 def build_dim_branch(spark: SparkSession, source: str) -> DataFrame:
-    return dim_branch(st.stage_branches(_raw(spark, source).branches))
+    """Store dimension; stops on a repeated store code."""
+    dim = dim_branch(st.stage_branches(_raw(spark, source).branches))
+    return _gate_and_write(spark, source, "star", "dim_branch", dim, [("repeated_branch_code", ck.key_surplus(dim, ("branch_code",)))])
 
 
 def build_dim_account(spark: SparkSession, source: str) -> DataFrame:
-    return dim_account(st.stage_accounts(_raw(spark, source).gl_accounts))
+    """Account dimension; stops on a repeated account code."""
+    dim = dim_account(st.stage_accounts(_raw(spark, source).gl_accounts))
+    return _gate_and_write(spark, source, "star", "dim_account", dim, [("repeated_account_code", ck.key_surplus(dim, ("account_code",)))])
 
 
 def build_dim_item(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
+    """Item dimension resolved by the latest till price; stops unless item codes are unique."""
     raw = _raw(spark, source)
-    return dim_item(st.stage_items(raw.item_master, st.latest_till_price(staged_lines(spark, source, s), s)))
+    dim = dim_item(st.stage_items(raw.item_master, st.latest_till_price(staged_lines(spark, source, s), s)))
+    return _gate_and_write(spark, source, "star", "dim_item", dim, [("repeated_item_code", ck.key_surplus(dim, ("item_code",)))])
 
 
 def build_dim_date(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
-    return fiscal_calendar(sale_date_bounds(staged_lines(spark, source, s)), s)
+    """Fiscal calendar over the trading span; stops on a repeated day."""
+    dim = fiscal_calendar(sale_date_bounds(staged_lines(spark, source, s)), s)
+    return _gate_and_write(spark, source, "star", "dim_date", dim, [("repeated_date", ck.key_surplus(dim, ("date",)))])
 
 
 def build_fact_sales(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
+    """Sales fact; stops unless the cost lookup kept every line, found every cost and every date is in the calendar."""
     raw = _raw(spark, source)
-    return fact_sales(st.sales_lines(staged_lines(spark, source, s), s), st.stage_costs(raw.item_cost_history, s))
+    lines = st.sales_lines(staged_lines(spark, source, s), s)
+    facts = fact_sales(lines, st.stage_costs(raw.item_cost_history, s))
+    calendar = fiscal_calendar(sale_date_bounds(staged_lines(spark, source, s)), s)
+    kept_rows = ck.side_by_side(facts.agg(F.count(F.lit(1)).alias("a")), lines.agg(F.count(F.lit(1)).alias("b")))
+    gates = [
+        ("cost_join_rows", kept_rows.select(F.abs(F.col("a") - F.col("b")).alias("violations"))),
+        ("lines_without_cost", ck.count_where(facts, F.col("unit_cost_excl").isNull())),
+        ("sale_dates_outside_calendar", ck.unmatched(facts, "txn_date", calendar, "date")),
+    ]
+    return _gate_and_write(spark, source, "star", "fact_sales", facts, gates)
 
 
 def build_fact_voids(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
-    return fact_voids(st.void_lines(staged_lines(spark, source, s), s))
+    """Voids fact; writes fact_voids."""
+    facts = fact_voids(st.void_lines(staged_lines(spark, source, s), s))
+    return _gate_and_write(spark, source, "star", "fact_voids", facts, [])
 
 
 def build_fact_opex(spark: SparkSession, source: str) -> DataFrame:
-    return fact_opex(st.stage_ledger(_raw(spark, source).gl_ledger))
+    """Operating-cost fact; stops unless its total equals the raw ledger total."""
+    raw = _raw(spark, source)
+    facts = fact_opex(st.stage_ledger(raw.gl_ledger))
+    total = ck.ledger_total_check(raw.gl_ledger, facts, fact_budget(st.unpivot_budget(raw.budget_wide)))
+    return _gate_and_write(spark, source, "star", "fact_opex", facts, [("opex_total_differs", total.select(F.col("total_off").alias("violations")))])
 
 
-def build_fact_budget(spark: SparkSession, source: str) -> DataFrame:
-    return fact_budget(st.unpivot_budget(_raw(spark, source).budget_wide))
+def build_fact_budget(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
+    """Budget fact; stops unless every store has both measures in exactly its open months, and on empty months or amounts."""
+    raw = _raw(spark, source)
+    facts = fact_budget(st.unpivot_budget(raw.budget_wide))
+    first, last = pl.budget_month_range(raw.budget_wide)
+    coverage = ck.budget_coverage_diff(facts, st.stage_branches(raw.branches), first, last, s)
+    gates = [
+        ("budget_coverage", coverage.agg(F.count(F.lit(1)).alias("violations"))),
+        ("budget_nulls", ck.count_where(facts, F.col("month_start").isNull() | F.col("budget_amount").isNull())),
+    ]
+    return _gate_and_write(spark, source, "star", "fact_budget", facts, gates)
 
 
 def build_star(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
@@ -426,7 +473,7 @@ def latest_till_price(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_transactions_by_branch_month(spark: SparkSession, source: str, rsd: float = 0.005) -> DataFrame:
     """Distinct SALE transactions per store and month by HyperLogLog++; mergeable partial sketches, no distinct shuffle."""
-    fs = build_fact_sales(spark, source)
+    fs = _star(spark, source).fact_sales
     return (
         fs.filter(F.col("txn_type") == DEFAULT.sale_type)
         .groupBy("branch_code", F.trunc("txn_date", "month").alias("month_start"))
@@ -436,7 +483,7 @@ def approx_transactions_by_branch_month(spark: SparkSession, source: str, rsd: f
 
 def approx_ticket_quantiles(spark: SparkSession, source: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile ticket per store from mergeable quantile sketches."""
-    fs = build_fact_sales(spark, source)
+    fs = _star(spark, source).fact_sales
     tickets = (
         fs.filter(F.col("txn_type") == DEFAULT.sale_type)
         .groupBy("branch_code", "txn_id")
