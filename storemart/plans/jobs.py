@@ -173,14 +173,28 @@ def table_row_counts(spark: SparkSession, source: str, s: Settings = DEFAULT) ->
     ])
 
 
+def _settled(spark: SparkSession, results: DataFrame) -> tuple[list, DataFrame]:
+    """Evaluate a small result table once; return its rows and a DataFrame over them."""
+    rows = results.collect()
+    return rows, spark.createDataFrame(rows, results.schema)
+
+
 def staging_stop_checks(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
+    """The staging gate; the run stops at the first failed check, in the gate's order."""
     raw = _raw(spark, source)
     first, last = pl.budget_month_range(raw.budget_wide)
-    return ck.staging_stop_checks(raw.pos_lines, _staged(spark, source, s), first, last, s)
+    rows, table = _settled(spark, ck.staging_stop_checks(raw.pos_lines, _staged(spark, source, s), first, last, s))
+    pl.stop_at_first_failure(table, "check_name", "staging gate")
+    return table
 
 
 def row_waterfall(spark: SparkSession, source: str) -> DataFrame:
-    return ck.row_waterfall(_raw(spark, source).pos_lines)
+    """Every raw till line under one reason; the run stops when any line is unexplained."""
+    rows, table = _settled(spark, ck.row_waterfall(_raw(spark, source).pos_lines))
+    unexplained = sum(r["lines"] for r in rows if r["reason"] == "unexplained")
+    if unexplained:
+        raise ck.CheckFailed(f"{unexplained} till lines are not explained by the waterfall", rows)
+    return table
 
 
 def budget_coverage_diff(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
@@ -333,8 +347,17 @@ def trading_gaps(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reconcile_to_finance(spark: SparkSession, source: str, controls: DataFrame) -> DataFrame:
+    """Ours, theirs and the difference per finance period and metric; fails on a cent or a missing figure."""
     star = _star(spark, source)
-    return ck.reconcile(star.fact_sales, star.fact_opex, star.dim_account, controls)
+    rows, table = _settled(spark, ck.reconcile(star.fact_sales, star.fact_opex, star.dim_account, controls))
+    bad = [
+        r for r in rows
+        if r["theirs"] is None or (r["metric"] == "Sales" and r["ours"] is None)
+        or (r["difference"] is not None and abs(r["difference"]) >= 0.01)
+    ]
+    if bad:
+        raise ck.CheckFailed(f"reconciliation failed for {len(bad)} figures", rows)
+    return table
 
 
 def reconciliation_check(spark: SparkSession, source: str, controls: DataFrame) -> DataFrame:
@@ -344,11 +367,17 @@ def reconciliation_check(spark: SparkSession, source: str, controls: DataFrame)
 
 
 def run_data_checks(spark: SparkSession, source: str, controls: DataFrame) -> DataFrame:
-    """All sixteen final checks; evaluated together, failing only after all ran."""
+    """All sixteen final checks: every one is evaluated, the results are kept as a run-log table,
+    and only then does the run fail when any check failed."""
     raw = _raw(spark, source)
-    return ck.run_data_checks(
+    results = ck.run_data_checks(
         _star(spark, source), raw.pos_lines, raw.gl_ledger, controls, staged_lines=staged_lines(spark, source)
     )
+    rows, table = _settled(spark, results)
+    log = _warehouse(spark, source).layer("run_log")
+    pl.write_layer({"final_checks": table}, log)
+    ck.raise_on_failure(table, "final checks", "check_name")
+    return pl.read_layer(spark, log, ["final_checks"])["final_checks"]
 
 
 def staged_sales_by_cutoff(spark: SparkSession, source: str, controls: DataFrame) -> DataFrame:
