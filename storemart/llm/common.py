@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
+import shutil
+import tempfile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,6 +20,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
 
 
+_shipped: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, so that executors need not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(), "storemart"), "zip", os.path.dirname(root), os.path.basename(root))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The rows written once to the session's shared checkpoint folder, so lost executors never recompute them."""
     checkpoint_root(df.sparkSession)

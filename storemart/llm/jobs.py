@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storemart.llm.chat_format import format_chats, formatted_text, learned_text, read_turns, text_parts
 from storemart.llm.decontaminate import contamination_report
+from storemart.llm.language_id import identify_languages, learn_languages
 from storemart.llm.mixing import cycled_weights, mix_sources
 from storemart.llm.sharding import stratified_shards
+from storemart.llm.token_counts import count_tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +45,31 @@ def decontaminate_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def count_document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 4096) -> DataFrame:
+    """Tokens of each document under the 32k byte-pair vocabulary, and whether it exceeds the context limit."""
+    docs = table(spark, folder, "documents")
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return sizes.join(count_tokens(docs, model), "doc_id").withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Format text conversations and read the turns and the learned text back from the result, as digests."""
+    chats = format_chats(turns.withColumn("parts", text_parts(F.col("text"))))
+    text, learned = formatted_text(F.col("segments")), learned_text(F.col("segments"))
+    read = chats.select("conv_id", text.alias("formatted"), learned.alias("learned")).withColumn("turns", read_turns(F.col("formatted")))
+    spoken = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents; the rest shows the accuracy."""
+    docs = table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    found = identify_languages(docs, learn_languages(docs.filter(~F.col("held_out"))))
+    return found.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"), "lang_pred", "score", "entropy", "rejected")
