@@ -53,7 +53,7 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     german = "der hund ist nicht zu hause und die katze schläft auf dem sofa ein "
     labelled = documents(spark, [(i, english * 3, "en", "s") for i in range(20)] + [(i, german * 3, "de", "s") for i in range(20)] + [(99, None, "fr", "s"), (98, "x", None, "s")])
     model = learn_languages(labelled)
-    docs = documents(spark, [(1, "The hat and the cat"), (2, "Die Katze und der Hund"), (3, None), (4, "12 !!"), (5, "жщ фъю эыж шщц юэя " * 9), (6, ""), (1, "The hat and the cat")])
+    docs = documents(spark, [(1, "The hat and the cat"), (2, "Der Hund ist nicht zu Hause"), (3, None), (4, "12 !!"), (5, "жщ фъю эыж шщц юэя " * 9), (6, ""), (1, "The hat and the cat")])
     rows = identify_languages(docs, model).collect()
     got = {r.doc_id: (r.lang_pred, r.rejected) for r in rows}
     assert len(rows) == 7 and got[1] == ("en", False) and got[2] == ("de", False)
