@@ -11,6 +11,8 @@ from storemart.llm.chat_format import format_chats, formatted_text, learned_text
 from storemart.llm.decontaminate import contamination_report
 from storemart.llm.language_id import identify_languages, learn_languages
 from storemart.llm.mixing import cycled_weights, mix_sources
+from storemart.llm.near_duplicates import near_duplicates
+from storemart.llm.nearest import top_inner_products
 from storemart.llm.sharding import stratified_shards
 from storemart.llm.token_counts import count_tokens
 
@@ -73,3 +75,14 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     found = identify_languages(docs, learn_languages(docs.filter(~F.col("held_out"))))
     return found.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"), "lang_pred", "score", "entropy", "rejected")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
