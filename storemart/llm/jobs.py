@@ -14,7 +14,9 @@ from storemart.llm.mixing import cycled_weights, mix_sources
 from storemart.llm.near_duplicates import near_duplicates
 from storemart.llm.nearest import top_inner_products
 from storemart.llm.sharding import stratified_shards
+from storemart.llm.suffix_repeats import remove_repeated_bytes
 from storemart.llm.token_counts import count_tokens
+from storemart.llm.word_repeats import remove_repeated_words
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +88,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return top_inner_products(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def remove_repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in each document after 50-word passages of earlier documents are removed, as counts and a digest."""
+    return remove_repeated_words(table(spark, folder, "documents")).drop("kept")
+
+
+def remove_repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left in each document after 50-byte strings of earlier documents are removed, as counts and a digest."""
+    return remove_repeated_bytes(table(spark, folder, "documents")).drop("kept")
