@@ -51,10 +51,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 def signature(members: np.ndarray) -> np.ndarray:
     """The least of the members' values under each hash function."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max)
-    for begin in range(0, len(members), 8192):
-        part = (members[None, begin:begin + 8192] ^ MASKS[:, None]) * FACTORS[:, None]
-        least = np.minimum(least, part.min(axis=1))
+    least, room = np.full(len(FACTORS), np.iinfo(np.uint64).max), np.empty((len(FACTORS), min(len(members), 256)), np.uint64)
+    for begin in range(0, len(members), 256):
+        part = members[begin:begin + 256]
+        values = np.bitwise_xor(part[None, :], MASKS[:, None], out=room[:, :len(part)])
+        np.multiply(values, FACTORS[:, None], out=values)
+        np.minimum(least, values.min(axis=1), out=least)
     return least
 
 
@@ -130,9 +132,12 @@ def verify(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str)
     """The pairs that are links on their full shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for place, (left, right) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
-                one, two = shingles(left), shingles(right)
+            kept, sets = [], {}
+            for place, (a, b, left, right) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
+                for id_, text in ((a, left), (b, right)):
+                    if id_ not in sets:
+                        sets[id_] = shingles(text)
+                one, two = sets[a], sets[b]
                 both = len(np.intersect1d(one, two, assume_unique=True))
                 if 100 * both >= PERCENT * (len(one) + len(two) - both):
                     kept.append(place)
