@@ -143,20 +143,16 @@ def sales_rule_checks(fact_sales: DataFrame, s: Settings = DEFAULT) -> DataFrame
 
 
 def row_conservation_check(
-    raw_pos: DataFrame, fact_sales: DataFrame, fact_voids: DataFrame, s: Settings = DEFAULT, staged_lines: DataFrame | None = None
+    raw_pos: DataFrame, fact_sales: DataFrame, fact_voids: DataFrame, s: Settings = DEFAULT
 ) -> DataFrame:
     """Every distinct raw key is a sale, a void or a test ring, and nowhere twice.
 
-    A test key is a key whose kept copy is a test ring. Staging keeps one copy
-    per key and then drops test rings, so their number is the distinct typed
-    keys less the staged lines; both are counted from key columns alone.
+    A test key is a key whose kept copy is a test ring. They are counted from
+    the deduplicated lines, so a line that staging loses is a violation.
     """
     raw_keys = raw_pos.select("txn_id", "line_no").distinct().agg(F.count(F.lit(1)).alias("raw_keys"))
-    typed_keys = raw_pos.select(F.trim("txn_id").alias("k1"), F.trim("line_no").cast("int").alias("k2")).distinct()
-    staged = st.stage_pos_lines(raw_pos, s) if staged_lines is None else staged_lines
-    test_keys = side_by_side(
-        typed_keys.agg(F.count(F.lit(1)).alias("_kept")), staged.agg(F.count(F.lit(1)).alias("_staged"))
-    ).select((F.col("_kept") - F.col("_staged")).alias("test_keys"))
+    kept = st.dedupe_by_priority(st.type_pos_lines(raw_pos).drop("txn_text"))
+    test_keys = kept.agg(F.count_if(st.is_test_line(s)).alias("test_keys"))
     sales = fact_sales.agg(F.count(F.lit(1)).alias("sales_rows"))
     voids = fact_voids.agg(F.count(F.lit(1)).alias("void_rows"))
     one = side_by_side(raw_keys, sales, voids, test_keys)
@@ -342,7 +338,6 @@ def row_waterfall(raw_pos: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def run_data_checks(
     star: Star, raw_pos: DataFrame, raw_ledger: DataFrame, controls: DataFrame, s: Settings = DEFAULT,
-    staged_lines: DataFrame | None = None,
 ) -> DataFrame:
     """The sixteen final checks, all evaluated, in a fixed order."""
     keys = star_key_checks(star)
@@ -370,7 +365,7 @@ def run_data_checks(
         (4, "dimension_keys", keyed(keys, "table_name", ["dim_date", "dim_branch", "dim_item", "dim_account"])),
         (5, "sales_void_links", links_of("fact_sales", "fact_voids")),
         (6, "ledger_budget_links", links_of("fact_opex", "fact_budget")),
-        (7, "rows_conserved", row_conservation_check(raw_pos, star.fact_sales, star.fact_voids, s, staged_lines).select("violations")),
+        (7, "rows_conserved", row_conservation_check(raw_pos, star.fact_sales, star.fact_voids, s).select("violations")),
         (8, "ledger_total", ledger.select(F.col("total_off").alias("violations"))),
         (9, "sales_nulls", rule("null_values")),
         (10, "ledger_budget_nulls", ledger.select((F.col("null_ledger") + F.col("null_budget")).alias("violations"))),

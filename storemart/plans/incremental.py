@@ -4,12 +4,16 @@ State is two tables under a warehouse folder: the kept lines (typed and
 deduplicated, before test rings are removed, because the kept copy decides
 whether a key is a test ring) and the sales fact partitioned by `txn_date`.
 A merge upserts the new file's lines on (txn_id, line_no) where the new copy
-comes from a lower source file, then rewrites only the fact partitions of the
-dates the merge touched. Merging the same file again changes nothing.
+comes from a lower source file. It writes the new kept lines beside the old,
+rewrites the fact partitions of the dates it touched, and only then names the
+new lines current. So a merge that failed anywhere can simply be run again,
+and merging the same file twice changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +33,32 @@ def _fact(kept: DataFrame, costs: DataFrame, s: Settings) -> DataFrame:
     return facts.join(kept.select(*KEYS, "source_file"), KEYS).select(*OUT_COLUMNS)
 
 
+def _keep(spark: SparkSession, lines: DataFrame, root: str) -> str:
+    """Write kept lines to a folder of their own; returns its name."""
+    name = f"kept_lines/{uuid.uuid4().hex}"
+    write_layer({name: lines}, root)
+    return name
+
+
+def _make_current(spark: SparkSession, name: str, version: int, root: str) -> None:
+    spark.createDataFrame([(version, name)], "version int, name string").write.mode("append").parquet(f"{root}/kept_versions")
+
+
 def initialise(spark: SparkSession, raw_pos: DataFrame, costs: DataFrame, root: str, s: Settings = DEFAULT) -> None:
     """Build the state from a set of extracts by a full rebuild."""
     kept = st.dedupe_by_priority(st.type_pos_lines(raw_pos).drop("txn_text"))
-    write_layer({"kept_lines": kept, "costs": costs}, root)
-    state = read_layer(spark, root, ["kept_lines", "costs"])
-    _fact(state["kept_lines"], state["costs"], s).write.mode("overwrite").partitionBy("txn_date").parquet(f"{root}/fact_sales")
+    name = _keep(spark, kept, root)
+    write_layer({"costs": costs}, root)
+    state = read_layer(spark, root, [name, "costs"])
+    _fact(state[name], state["costs"], s).write.mode("overwrite").partitionBy("txn_date").parquet(f"{root}/fact_sales")
+    spark.createDataFrame([(0, name)], "version int, name string").write.mode("overwrite").parquet(f"{root}/kept_versions")
 
 
 def merge_extract(spark: SparkSession, new_raw: DataFrame, root: str, s: Settings = DEFAULT) -> DataFrame:
     """Upsert one extract's lines into the state and rewrite the affected fact dates."""
-    state = read_layer(spark, root, ["kept_lines", "costs"])
-    kept, costs = state["kept_lines"], state["costs"]
+    version, name = spark.read.parquet(f"{root}/kept_versions").orderBy(F.desc("version")).first()
+    state = read_layer(spark, root, [name, "costs"])
+    kept, costs = state[name], state["costs"]
     incoming = st.dedupe_by_priority(st.type_pos_lines(new_raw).drop("txn_text"))
     current = kept.join(incoming.select(*KEYS), KEYS, "left_semi")
     winners = st.dedupe_by_priority(current.unionByName(incoming))
@@ -48,17 +66,17 @@ def merge_extract(spark: SparkSession, new_raw: DataFrame, root: str, s: Setting
     replaced = current.join(changed.select(*KEYS), KEYS, "left_semi")
     dates = changed.select(F.to_date("txn_ts").alias("d")).union(replaced.select(F.to_date("txn_ts"))).distinct()
     days = [r[0] for r in dates.collect()]
-    if not days:
-        return spark.read.parquet(f"{root}/fact_sales").select(*OUT_COLUMNS)
-    updated = kept.join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed)
-    tmp = f"{root}/kept_lines_next"
-    write_layer({"kept_lines_next": updated}, root)
-    next_kept = spark.read.parquet(tmp)
-    write_layer({"kept_lines": next_kept}, root)
-    kept = read_layer(spark, root, ["kept_lines"])["kept_lines"]
-    affected = _fact(kept.filter(F.to_date("txn_ts").isin(days)), costs, s)
-    (
-        affected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txn_date")
-        .parquet(f"{root}/fact_sales")
-    )
+    if days:
+        following = _keep(spark, kept.join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed), root)
+        lines = spark.read.parquet(f"{root}/{following}").filter(F.to_date("txn_ts").isin(days))
+        affected = _fact(lines, costs, s)
+        (
+            affected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txn_date")
+            .parquet(f"{root}/fact_sales")
+        )
+        # Dynamic overwriting leaves days alone that have no rows any more.
+        filled = {r[0] for r in affected.select("txn_date").distinct().collect()}
+        for day in set(days) - filled - {None}:
+            affected.drop("txn_date").limit(0).write.mode("overwrite").parquet(f"{root}/fact_sales/txn_date={day}")
+        _make_current(spark, following, version + 1, root)
     return spark.read.parquet(f"{root}/fact_sales").select(*OUT_COLUMNS)

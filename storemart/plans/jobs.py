@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ from storemart.operators.model import (
 )
 from storemart.plans import pipeline as pl
 from storemart.plans import reports as rp
-from storemart.sources.layers import warehouse_for
+from storemart.sources.layers import exists, warehouse_for
 from storemart.sources.raw import Raw
 
 
@@ -44,28 +43,9 @@ def _raw(spark: SparkSession, source: str) -> Raw:
     return Raw.load(spark, source)
 
 
-_STAGED_CACHE: dict[tuple, DataFrame] = {}
-
-
 def staged_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
-    """Staged till lines, built once per session and source and kept in memory and on disk.
-
-    Every report starts from these lines, so the scan, parse and deduplication
-    run once per session. A lost executor recomputes its blocks from lineage.
-    """
-    key = (id(spark), source.rstrip("/"), s)
-    cached = _STAGED_CACHE.get(key)
-    if cached is None:
-        cached = st.stage_pos_lines(_raw(spark, source).pos_lines, s).persist(StorageLevel.MEMORY_AND_DISK)
-        _STAGED_CACHE[key] = cached
-    return cached
-
-
-def release_staged_lines() -> None:
-    """Unpersist and forget every session's kept staged lines, e.g. after the extracts changed."""
-    for df in _STAGED_CACHE.values():
-        df.unpersist()
-    _STAGED_CACHE.clear()
+    """Staged till lines from the extracts as they are now."""
+    return st.stage_pos_lines(_raw(spark, source).pos_lines, s)
 
 
 def _staged(spark: SparkSession, source: str, s: Settings = DEFAULT):
@@ -104,7 +84,7 @@ def latest_fiscal_year(star: Star, s: Settings = DEFAULT) -> int | None:
 
 def land_raw_extracts(spark: SparkSession, source: str, loaded_at: datetime | None = None) -> DataFrame:
     """Land all seven extracts as text with lineage, audit the landing, return the landed till lines."""
-    loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or datetime.now(timezone.utc)
     landed, _ = pl.land_and_audit(spark, _raw(spark, source), _warehouse(spark, source), loaded_at)
     return landed.pos_lines
 
@@ -113,7 +93,8 @@ def landing_audit(spark: SparkSession, source: str) -> DataFrame:
     """Source rows against landed rows per source; lands first when nothing is landed yet."""
     raw = _raw(spark, source)
     wh = _warehouse(spark, source)
-    pl.land_raw(raw, wh, datetime.now(timezone.utc).replace(tzinfo=None))
+    if not exists(spark, wh.layer("raw")):
+        pl.land_raw(raw, wh, datetime.now(timezone.utc))
     landed = pl.read_layer(spark, wh.layer("raw"), tuple(raw.tables()))
     audit = pl.landing_audit(raw, landed)
     ck.raise_on_failure(audit.withColumn("passed", F.col("matches")).withColumn("violations", F.abs(F.col("source_rows") - F.col("landed_rows"))), "landing audit", "source")
@@ -327,7 +308,7 @@ def sales_rule_checks(spark: SparkSession, source: str) -> DataFrame:
 def row_conservation_check(spark: SparkSession, source: str) -> DataFrame:
     star = _star(spark, source)
     return ck.row_conservation_check(
-        _raw(spark, source).pos_lines, star.fact_sales, star.fact_voids, staged_lines=staged_lines(spark, source)
+        _raw(spark, source).pos_lines, star.fact_sales, star.fact_voids
     )
 
 
@@ -352,8 +333,7 @@ def reconcile_to_finance(spark: SparkSession, source: str, controls: DataFrame)
     rows, table = _settled(spark, ck.reconcile(star.fact_sales, star.fact_opex, star.dim_account, controls))
     bad = [
         r for r in rows
-        if r["theirs"] is None or (r["metric"] == "Sales" and r["ours"] is None)
-        or (r["difference"] is not None and abs(r["difference"]) >= 0.01)
+        if r["theirs"] is None or r["ours"] is None or abs(r["difference"]) >= 0.01
     ]
     if bad:
         raise ck.CheckFailed(f"reconciliation failed for {len(bad)} figures", rows)
@@ -371,7 +351,7 @@ def run_data_checks(spark: SparkSession, source: str, controls: DataFrame) -> Da
     and only then does the run fail when any check failed."""
     raw = _raw(spark, source)
     results = ck.run_data_checks(
-        _star(spark, source), raw.pos_lines, raw.gl_ledger, controls, staged_lines=staged_lines(spark, source)
+        _star(spark, source), raw.pos_lines, raw.gl_ledger, controls
     )
     rows, table = _settled(spark, results)
     log = _warehouse(spark, source).layer("run_log")

@@ -41,6 +41,12 @@ def warehouse_for(spark: SparkSession, source: str) -> str:
     return work_root(spark, "warehouse", tag)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there; a store that can't be read raises."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_layer(tables: dict[str, DataFrame], root: str) -> None:
     """Write each table to `root/<name>` by full replacement, so a rerun never appends."""
     for name, df in tables.items():

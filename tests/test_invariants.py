@@ -39,7 +39,6 @@ def test_fingerprint_ignores_partitioning(spark, folder):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        jobs.release_staged_lines()
         second = jobs.rerun_fingerprint(spark, folder).first()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
