@@ -21,6 +21,11 @@ from storemart.llm.common import saved, ship_code
 #: Units of a window.
 WINDOW = 50
 
+#: Different blocks around one landmark that one task may compare.
+CROWD = 10_000
+
+WEIGHT = np.uint64(0x9E3779B97F4A7C15)
+
 BLOCKS = "id long, start int, n int, landmark long, block long"
 
 
@@ -59,13 +64,54 @@ def blocks(units: np.ndarray, marks: np.ndarray, first: int, width: int) -> list
                     np.array(prints, np.uint64).view(np.int64).tolist(), strict=True))
 
 
-def repeated_windows(docs: DataFrame, cut: Callable[[str | None], list[tuple]], compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def window_prints(names: np.ndarray) -> np.ndarray:
+    """A fingerprint for each window of a text: its units' names, summed with a weight for each place in the window."""
+    weights = np.full(len(names) + 1, WEIGHT)
+    weights[0] = 1
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(names) * np.cumprod(weights)[:-1])))
+    weights[1:] = pow(int(WEIGHT), -1, 2**64)
+    return mixed((sums[WINDOW:] - sums[:-WINDOW]) * np.cumprod(weights)[:len(names) - WINDOW + 1])
+
+
+def with_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row for each document (id, text, parts) that holds some of the blocks."""
+    parts = parts.groupBy("id").agg(F.collect_list(F.struct("landmark", "block", "start", "n")).alias("parts"))
+    return parts.join(docs.select("id", "text"), "id").select("id", "text", "parts")
+
+
+def compare_prints(parts: DataFrame, docs: DataFrame, names: Callable[[str | None], np.ndarray]) -> DataFrame:
+    """The smallest id for each window of the blocks, by the windows' fingerprints; `names` gives a text's units."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sizes = np.array([part["n"] for part in own])
+                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                block = np.repeat(np.array([part["block"] for part in own]), sizes)
+                window = window_prints(names(text))[np.repeat(np.array([part["start"] for part in own]), sizes) + place]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block), pa.array(np.full(len(block), id_)), pa.array(place.astype(np.int32)), pa.array(window.view(np.int64))],
+                    names=["block", "id", "place", "window"])
+
+    windows = saved(with_texts(parts, docs).mapInArrow(run, "block long, id long, place int, window long"))
+    firsts = windows.groupBy("window").agg(F.min("id").alias("first"))
+    return windows.join(firsts, "window").groupBy("block").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("place", "first"))), lambda x: x["first"]).alias("firsts"))
+
+
+def repeated_windows(
+    docs: DataFrame, cut: Callable[[str | None], list[tuple]], names: Callable[[str | None], np.ndarray],
+    compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """For each document (id, text) with repeats, its repeated windows as (id, spans of start and firsts).
 
-    `cut` gives a text's blocks. `compare` takes distinct blocks (landmark,
-    block, id of their first document, start, n, text) and returns, for each
-    landmark and block, `firsts`: the smallest id that holds each of its
-    windows. A window is repeated where that id is smaller than the document's.
+    `cut` gives a text's blocks. All windows of a block that is the only one
+    around its landmark first start where the block does. Other blocks may
+    share a part of their windows. `compare` takes those (landmark, block,
+    id of the first document, start, n) with the documents and returns
+    `firsts` for each block: the smallest id that holds each of its windows.
+    Fingerprints of windows do so without it, and for landmarks with more
+    than `CROWD` different blocks. A window is repeated where that id is
+    smaller than the document's.
     """
     ship_code(docs.sparkSession)
 
@@ -81,9 +127,14 @@ def repeated_windows(docs: DataFrame, cut: Callable[[str | None], list[tuple]],
     shared = found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark")
     found = saved(found.join(shared, "landmark"))
     distinct = found.groupBy("landmark", "block").agg(F.min(F.struct("id", "start", "n")).alias("first")).select("landmark", "block", "first.*")
-    firsts = compare(distinct.join(docs.select("id", "text"), "id"))
+    distinct = saved(distinct.join(distinct.groupBy("landmark").agg(F.count("*").alias("different")), "landmark"))
+    firsts = distinct.filter("different = 1").select("block", F.expr("array_repeat(id, n)").alias("firsts"))
+    if compare:
+        firsts = firsts.union(compare(distinct.filter(F.col("different").between(2, CROWD)), docs))
+    crowded = distinct.filter(F.col("different") > (CROWD if compare else 1))
+    firsts = firsts.union(compare_prints(crowded, docs, names))
     return (
-        found.join(firsts, ["landmark", "block"])
+        found.select("id", "start", "block").join(firsts, "block")
         .withColumn("firsts", F.transform("firsts", lambda first: first < F.col("id")))
         .filter(F.exists("firsts", lambda repeated: repeated))
         .groupBy("id").agg(F.collect_list(F.struct("start", "firsts")).alias("spans"))

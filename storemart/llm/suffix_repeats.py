@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.repeats import WINDOW, blocks, covered, mixed, repeated_windows, without_repeats
+from storemart.llm.repeats import WINDOW, blocks, covered, mixed, repeated_windows, with_texts, without_repeats
 
 #: Bytes whose hash ranks a landmark.
 GRAM = 16
@@ -162,7 +162,7 @@ def first_holders(contents: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     return [first[s:s + n - WINDOW + 1] for s, n in zip(starts[:-1].tolist(), sizes.tolist(), strict=True)]
 
 
-def compare_bytes(distinct: DataFrame) -> DataFrame:
+def compare_bytes(parts: DataFrame, docs: DataFrame) -> DataFrame:
     """The smallest id for each window of the blocks, from suffix arrays over shards that share landmarks."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,14 +187,13 @@ def compare_bytes(distinct: DataFrame) -> DataFrame:
             yield answered(waiting)
 
     def answered(rows: list[tuple]) -> pa.RecordBatch:
-        landmarks, prints, ids, texts = zip(*rows, strict=True)
+        _, prints, ids, texts = zip(*rows, strict=True)
         firsts = first_holders(list(texts), np.array(ids))
-        return pa.RecordBatch.from_arrays([pa.array(landmarks), pa.array(prints), pa.array(firsts, pa.list_(pa.int64()))], names=["landmark", "block", "firsts"])
+        return pa.RecordBatch.from_arrays([pa.array(prints), pa.array(firsts, pa.list_(pa.int64()))], names=["block", "firsts"])
 
-    by_document = distinct.groupBy("id").agg(F.first("text").alias("text"), F.collect_list(F.struct("landmark", "block", "start", "n")).alias("parts"))
-    cut = by_document.select("id", "text", "parts").mapInArrow(contents, "landmark long, block long, id long, content binary")
+    cut = with_texts(parts, docs).mapInArrow(contents, "landmark long, block long, id long, content binary")
     shards = cut.repartition("landmark").sortWithinPartitions("landmark")
-    return shards.mapInArrow(sort, "landmark long, block long, firsts array<long>")
+    return shards.mapInArrow(sort, "block long, firsts array<long>")
 
 
 def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -215,6 +214,6 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
         return len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_windows(rows, cut_bytes, compare_bytes)
+    spans = repeated_windows(rows, cut_bytes, lambda text: np.frombuffer(bytes_of(text), np.uint8).astype(np.uint64), compare_bytes)
     schema = "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return without_repeats(rows, spans, rest, schema).withColumnRenamed("id", id_column)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +31,8 @@ def recompress(names: np.ndarray) -> np.ndarray:
     are. Then each round puts every symbol on the left or right side by its
     own name and joins each left one with a right one after it. A name is a
     hash of what it stands for, so all tasks give equal passages equal
-    symbols, but for those near a passage's ends.
+    symbols, but for those near a passage's ends. Symbols of more words come
+    first in the order of marks, since short ones are common everywhere.
     """
     places = np.arange(len(names))
     same = np.concatenate(([False], names[1:] == names[:-1], [False]))  # place i: word i equals the one before
@@ -51,7 +50,8 @@ def recompress(names: np.ndarray) -> np.ndarray:
         keep[first + 1] = False
         symbols, places = symbols[keep], places[keep]
     marks = np.full(len(names), np.iinfo(np.uint64).max)
-    marks[places] = mixed(symbols)
+    spans = np.diff(np.append(places, len(names))).astype(np.uint64)
+    marks[places] = np.uint64(8) - spans << np.uint64(60) | mixed(symbols) >> np.uint64(4)
     return marks
 
 
@@ -60,24 +60,6 @@ def cut_words(text: str | None) -> list[tuple]:
     return blocks(names, recompress(names), REACH, WINDOW - 3 * REACH + 1) if len(names) >= WINDOW else []
 
 
-def compare_words(distinct: DataFrame) -> DataFrame:
-    """The smallest id for each window of the blocks, by a fingerprint of the window's words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for id_, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = memoryview(word_names(words_of(text))).cast("B")
-                for part in parts:
-                    rows += [(part["landmark"], part["block"], id_, i, xxhash.xxh3_64_intdigest(data[(part["start"] + i) * 8:(part["start"] + i + WINDOW) * 8]) - 2**63) for i in range(part["n"])]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [()] * 5], names=["landmark", "block", "id", "place", "window"])
-
-    by_document = distinct.groupBy("id").agg(F.first("text").alias("text"), F.collect_list(F.struct("landmark", "block", "start", "n")).alias("parts"))
-    windows = by_document.select("id", "text", "parts").mapInArrow(run, "landmark long, block long, id long, place long, window long")
-    firsts = windows.groupBy("window").agg(F.min("id").alias("first"))
-    return windows.join(firsts, "window").groupBy("landmark", "block").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "first"))), lambda x: x["first"]).alias("firsts"))
-
-
 def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove each word inside a 50-word passage that also starts in a document with a smaller id.
 
@@ -94,5 +76,5 @@ def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_colum
         return len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass"), hashlib.sha256(kept).hexdigest()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_windows(rows, cut_words, compare_words)
+    spans = repeated_windows(rows, cut_words, lambda text: word_names(words_of(text)))
     return without_repeats(rows, spans, rest, "n_words long, n_removed long, kept string, kept_sha256 string").withColumnRenamed("id", id_column)
