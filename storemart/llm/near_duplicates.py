@@ -18,16 +18,16 @@ from storemart.llm.components import components
 SHINGLE = 5
 #: Links need 100 * shared shingles >= PERCENT * shingles of either.
 PERCENT = 75
-#: With 40 bands of 4 hashes, a pair at the threshold shares no band once in four million times.
-BANDS, ROWS = 40, 4
+#: With 28 bands of 3 hashes, a pair at the threshold shares no band once in four million times.
+BANDS, ROWS = 28, 3
 #: Hashes compared before each look at the posterior, and the accepted chance to prune a true link.
-BATCH, MISS = 32, 1e-7
+BATCH, MISS = 28, 1e-7
 #: Members of one bucket that are compared in one task; larger buckets are compared block by block.
 BLOCK = 4096
 
 _random = np.random.default_rng(5)
-FACTORS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-MASKS = _random.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
+FACTORS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
+MASKS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -51,9 +51,10 @@ def shingles(text: str | None) -> np.ndarray:
 
 def signature(members: np.ndarray) -> np.ndarray:
     """The least of the members' values under each hash function."""
-    least, room = np.full(len(FACTORS), np.iinfo(np.uint64).max), np.empty((len(FACTORS), min(len(members), 256)), np.uint64)
-    for begin in range(0, len(members), 256):
-        part = members[begin:begin + 256]
+    members = (members >> np.uint64(32)).astype(np.uint32)
+    least, room = np.full(len(FACTORS), np.iinfo(np.uint32).max, np.uint32), np.empty((len(FACTORS), min(len(members), 1024)), np.uint32)
+    for begin in range(0, len(members), 1024):
+        part = members[begin:begin + 1024]
         values = np.bitwise_xor(part[None, :], MASKS[:, None], out=room[:, :len(part)])
         np.multiply(values, FACTORS[:, None], out=values)
         np.minimum(least, values.min(axis=1), out=least)
@@ -105,7 +106,7 @@ def describe(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for row in range(ROWS):
                     keys = _mixed(keys * np.uint64(31) + least[row::ROWS])
-                rows.append((len(members), xxhash.xxh3_128_digest(members.tobytes()), keys.view(np.int64), (least >> np.uint64(40)).astype(np.uint16).tobytes()))
+                rows.append((len(members), xxhash.xxh3_128_digest(members.tobytes()), keys.view(np.int64), least.astype(np.uint16).tobytes()))
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
             columns = list(zip(*rows, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
@@ -150,6 +151,26 @@ def verify(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str)
     return pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
+def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """All links needed to join what the plausible pairs (a, b) can join, with those already known.
+
+    Each document is verified against the smallest of its partners first.
+    Most classes are then whole, and only pairs that are still in different
+    ones are verified too.
+    """
+    pairs = saved(pairs)
+    tried = saved(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    first = verify(tried, docs, id_column, text_column)
+    links = saved(links.union(first) if links else first)
+    roots = components(links)
+    apart = (
+        pairs.join(tried, ["a", "b"], "left_anti")
+        .join(roots.toDF("a", "ra"), "a", "left").join(roots.toDF("b", "rb"), "b", "left")
+        .filter(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b")
+    )
+    return saved(links.union(verify(apart, docs, id_column, text_column)))
+
+
 def _between_components(members: DataFrame) -> DataFrame:
     """Plausible pairs from different components within each bucket, compared block by block."""
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -201,13 +222,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = saved(buckets.join(shared, "band"))
     ends = members.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
     pairs = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = saved(verify(prune(pairs, unique), docs, id_column, text_column))
+    links = connect(prune(pairs, unique), None, docs, id_column, text_column)
     roots = components(links)
     placed = members.select("band", "id").join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 <> r2").select("band")
     rest = _between_components(saved(placed.join(mixed, "band", "left_semi").join(unique.select("id", "signature"), "id")))
-    more = verify(rest, docs, id_column, text_column)
-    roots = components(links.union(more))
+    roots = components(connect(rest, links, docs, id_column, text_column))
     joined = firsts.join(roots, firsts["first"] == roots["id"], "left").select("set_id", F.coalesce("root", "first").alias("component_id"))
     return described.select("id", "n_shingles", "set_id").join(joined, "set_id", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
