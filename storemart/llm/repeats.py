@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ CROWD = 10_000
 
 WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 
+#: Units of several texts that are cut in one go; a longer text is cut alone.
+TOGETHER = 1_000_000
+
 BLOCKS = "id long, start int, n int, landmark long, block long"
 
 
@@ -46,31 +48,32 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
-def blocks(units: np.ndarray, marks: np.ndarray, first: int, width: int) -> list[tuple]:
-    """The blocks of one text as (start, windows, landmark, fingerprint of all their units).
+def prints(units: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint for each run of units: their hashes, summed with a weight for each place in the run."""
+    weights = np.full(len(units) + 1, WEIGHT)
+    weights[0] = 1
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(units.astype(np.uint64)) * np.cumprod(weights)[:-1])))
+    weights[1:] = pow(int(WEIGHT), -1, 2**64)
+    return mixed((sums[ends] - sums[begins]) * np.cumprod(weights)[begins] + (ends - begins).astype(np.uint64))
+
+
+def blocks(units: np.ndarray, sizes: np.ndarray, marks: np.ndarray, first: int, width: int) -> tuple[np.ndarray, ...]:
+    """The blocks of several texts, laid end to end, as arrays: text, start in it, windows, landmark, fingerprint.
 
     `marks` ranks the possible landmarks; a window sees those from `first`
-    places after its start, `width` places wide.
+    places after its start, `width` places wide. So no window of one text
+    sees what another text changed.
     """
     windows = len(units) - WINDOW + 1
-    if windows < 1:
-        return []
+    text, limits = np.repeat(np.arange(len(sizes)), sizes)[:windows], np.cumsum(sizes)
     places = least_places(marks[first:first + windows + width - 1], width) + first
-    starts = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+    inside = np.arange(windows) + WINDOW <= limits[text]
+    changes = (places[1:] != places[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+    starts = np.flatnonzero(np.concatenate(([True], changes)))
     ends = np.append(starts[1:], windows)
-    data, size = memoryview(np.ascontiguousarray(units)).cast("B"), units.itemsize
-    prints = [xxhash.xxh3_64_intdigest(data[s * size:(e + WINDOW - 1) * size]) for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return list(zip(starts.tolist(), (ends - starts).tolist(), marks[places[starts]].view(np.int64).tolist(),
-                    np.array(prints, np.uint64).view(np.int64).tolist(), strict=True))
-
-
-def window_prints(names: np.ndarray) -> np.ndarray:
-    """A fingerprint for each window of a text: its units' names, summed with a weight for each place in the window."""
-    weights = np.full(len(names) + 1, WEIGHT)
-    weights[0] = 1
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mixed(names) * np.cumprod(weights)[:-1])))
-    weights[1:] = pow(int(WEIGHT), -1, 2**64)
-    return mixed((sums[WINDOW:] - sums[:-WINDOW]) * np.cumprod(weights)[:len(names) - WINDOW + 1])
+    starts, ends = starts[inside[starts]], ends[inside[starts]]
+    text = text[starts]
+    return text, starts - (limits - sizes)[text], ends - starts, marks[places[starts]], prints(units, starts, ends + WINDOW - 1)
 
 
 def with_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -79,15 +82,16 @@ def with_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
     return parts.join(docs.select("id", "text"), "id").select("id", "text", "parts")
 
 
-def compare_prints(parts: DataFrame, docs: DataFrame, names: Callable[[str | None], np.ndarray]) -> DataFrame:
-    """The smallest id for each window of the blocks, by the windows' fingerprints; `names` gives a text's units."""
+def compare_prints(parts: DataFrame, docs: DataFrame, units_of: Callable[[str | None], np.ndarray]) -> DataFrame:
+    """The smallest id for each window of the blocks, by the windows' fingerprints."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for id_, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 sizes = np.array([part["n"] for part in own])
                 place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 block = np.repeat(np.array([part["block"] for part in own]), sizes)
-                window = window_prints(names(text))[np.repeat(np.array([part["start"] for part in own]), sizes) + place]
+                begin = np.repeat(np.array([part["start"] for part in own]), sizes) + place
+                window = prints(units_of(text), begin, begin + WINDOW)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block), pa.array(np.full(len(block), id_)), pa.array(place.astype(np.int32)), pa.array(window.view(np.int64))],
                     names=["block", "id", "place", "window"])
@@ -99,12 +103,13 @@ def compare_prints(parts: DataFrame, docs: DataFrame, names: Callable[[str | Non
 
 
 def repeated_windows(
-    docs: DataFrame, cut: Callable[[str | None], list[tuple]], names: Callable[[str | None], np.ndarray],
+    docs: DataFrame, units_of: Callable[[str | None], np.ndarray], marks_of: Callable[[np.ndarray], np.ndarray], first: int, width: int,
     compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """For each document (id, text) with repeats, its repeated windows as (id, spans of start and firsts).
 
-    `cut` gives a text's blocks. All windows of a block that is the only one
+    `units_of` splits a text and `marks_of` ranks the landmarks of such
+    units; see `blocks` for `first` and `width`. All windows of a block that is the only one
     around its landmark first start where the block does. Other blocks may
     share a part of their windows. `compare` takes those (landmark, block,
     id of the first document, start, n) with the documents and returns
@@ -117,11 +122,22 @@ def repeated_windows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(id_, *block) for id_, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) for block in cut(text)]
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 5, kinds, strict=True)],
-                names=["id", "start", "n", "landmark", "block"])
+            ids, waiting, size = [], [], 0
+            for id_, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids.append(id_)
+                waiting.append(units_of(text))
+                size += len(waiting[-1])
+                if size >= TOGETHER:
+                    yield cut(ids, waiting)
+                    ids, waiting, size = [], [], 0
+            if size >= WINDOW:
+                yield cut(ids, waiting)
+
+    def cut(ids: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
+        units = np.concatenate(texts)
+        text, start, n, landmark, block = blocks(units, np.array([len(own) for own in texts]), marks_of(units), first, width)
+        columns = np.array(ids)[text], start.astype(np.int32), n.astype(np.int32), landmark.view(np.int64), block.view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["id", "start", "n", "landmark", "block"])
 
     found = docs.select("id", "text").mapInArrow(run, BLOCKS)
     shared = found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark")
@@ -132,7 +148,7 @@ def repeated_windows(
     if compare:
         firsts = firsts.union(compare(distinct.filter(F.col("different").between(2, CROWD)), docs))
     crowded = distinct.filter(F.col("different") > (CROWD if compare else 1))
-    firsts = firsts.union(compare_prints(crowded, docs, names))
+    firsts = firsts.union(compare_prints(crowded, docs, units_of))
     return (
         found.select("id", "start", "block").join(firsts, "block")
         .withColumn("firsts", F.transform("firsts", lambda first: first < F.col("id")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.repeats import WINDOW, blocks, covered, mixed, repeated_windows, with_texts, without_repeats
+from storemart.llm.repeats import WINDOW, covered, mixed, repeated_windows, with_texts, without_repeats
 
 #: Bytes whose hash ranks a landmark.
 GRAM = 16
@@ -24,13 +24,14 @@ def bytes_of(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def cut_bytes(text: str | None) -> list[tuple]:
-    data = bytes_of(text)
-    if len(data) < WINDOW:
-        return []
+def byte_units(text: str | None) -> np.ndarray:
+    return np.frombuffer(bytes_of(text), np.uint8)
+
+
+def rank_grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each place."""
     eight = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
-    marks = mixed(mixed(eight[:-8]) * np.uint64(31) + eight[8:])
-    return blocks(np.frombuffer(data, np.uint8), marks, 0, WINDOW - GRAM + 1)
+    return mixed(mixed(eight[:-8]) * np.uint64(31) + eight[8:])
 
 
 def induce(text: np.ndarray, wanted: np.ndarray, seeds: list[np.ndarray], upward: bool) -> list[np.ndarray]:
@@ -207,13 +208,13 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     is removed for another. Other columns are ignored.
     """
     def rest(text: str | None, spans: list | None) -> tuple:
-        data = np.frombuffer(bytes_of(text), np.uint8)
+        data = byte_units(text)
         gone = covered(len(data), spans)
         kept = data[~gone].tobytes()
         runs = int((gone & ~np.concatenate(([False], gone))[:-1]).sum())
         return len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_windows(rows, cut_bytes, lambda text: np.frombuffer(bytes_of(text), np.uint8).astype(np.uint64), compare_bytes)
+    spans = repeated_windows(rows, byte_units, rank_grams, 0, WINDOW - GRAM + 1, compare_bytes)
     schema = "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return without_repeats(rows, spans, rest, schema).withColumnRenamed("id", id_column)

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.repeats import WINDOW, blocks, covered, mixed, repeated_windows, without_repeats
+from storemart.llm.repeats import WINDOW, covered, mixed, repeated_windows, without_repeats
 
 #: Rounds that name pairs. A symbol then spans 8 words at most, and its limits depend on 8 words to either side.
 ROUNDS, REACH = 2, 8
@@ -20,7 +20,8 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def word_names(words: list[bytes]) -> np.ndarray:
+def word_names(text: str | None) -> np.ndarray:
+    words = words_of(text)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
@@ -55,11 +56,6 @@ def recompress(names: np.ndarray) -> np.ndarray:
     return marks
 
 
-def cut_words(text: str | None) -> list[tuple]:
-    names = word_names(words_of(text))
-    return blocks(names, recompress(names), REACH, WINDOW - 3 * REACH + 1) if len(names) >= WINDOW else []
-
-
 def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove each word inside a 50-word passage that also starts in a document with a smaller id.
 
@@ -76,5 +72,5 @@ def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_colum
         return len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass"), hashlib.sha256(kept).hexdigest()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_windows(rows, cut_words, lambda text: word_names(words_of(text)))
+    spans = repeated_windows(rows, word_names, recompress, REACH, WINDOW - 3 * REACH + 1)
     return without_repeats(rows, spans, rest, "n_words long, n_removed long, kept string, kept_sha256 string").withColumnRenamed("id", id_column)
