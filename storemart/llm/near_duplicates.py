@@ -24,6 +24,8 @@ BANDS, ROWS = 28, 3
 BATCH, MISS = 28, 1e-7
 #: Members of one bucket that are compared in one task; larger buckets are compared block by block.
 BLOCK = 4096
+#: Pairs whose signatures are compared in one go.
+TOGETHER = 100_000
 
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -78,11 +80,11 @@ def needed_matches() -> list[tuple[int, int]]:
     return looks
 
 
-def plausible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Places of the signature pairs that no look at the posterior prunes."""
-    alive, matches, seen = np.arange(len(left)), np.zeros(len(left), np.int64), 0
+def plausible(left: np.ndarray, right: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures, left[one] and right[two], no look at the posterior prunes."""
+    alive, matches, seen = np.arange(len(one)), np.zeros(len(one), np.int64), 0
     for n, needed in needed_matches():
-        matches = matches + (left[alive, seen:n] == right[alive, seen:n]).sum(axis=1)
+        matches = matches + (left[:, seen:n][one[alive]] == right[:, seen:n][two[alive]]).sum(axis=1)
         keep = matches >= needed
         alive, matches, seen = alive[keep], matches[keep], n
     return alive
@@ -121,7 +123,8 @@ def prune(pairs: DataFrame, described: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                kept = plausible(_signatures(batch.column(2)), _signatures(batch.column(3)))
+                every = np.arange(batch.num_rows)
+                kept = plausible(_signatures(batch.column(2)), _signatures(batch.column(3)), every, every)
                 yield batch.select([0, 1]).take(pa.array(kept))
 
     one = described.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
@@ -172,28 +175,44 @@ def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, id_colum
 
 
 def _between_components(members: DataFrame) -> DataFrame:
-    """Plausible pairs from different components within each bucket, compared block by block."""
+    """Plausible pairs from different components within each bucket, compared block by block.
+
+    Many small buckets share one group of rows, so that a task compares the
+    signatures of all their pairs together.
+    """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
-        ids, roots, blocks = (group[c].to_numpy() for c in ("id", "root", "block"))
-        marks, found = _signatures(pa.array(group["signature"])), []
-        across = blocks.min() != blocks.max()
-        for place in range(len(ids)):
-            others = np.flatnonzero((roots != roots[place]) & (ids > ids[place]) & ((blocks != blocks[place]) | (not across)))
-            if len(others):
-                kept = others[plausible(np.broadcast_to(marks[place], (len(others), marks.shape[1])), marks[others])]
-                found += [(ids[place], ids[other]) for other in kept]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+        group = group.sort_values(["band", "low", "high", "id"])
+        band, low, high, ids, roots, blocks = (group[c].to_numpy() for c in ("band", "low", "high", "id", "root", "block"))
+        marks = _signatures(pa.array(group["signature"]))
+        changes = np.flatnonzero((band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+        cuts = np.concatenate(([0], changes, [len(ids)]))
+        found, left, right, waiting = [], [], [], 0
+        for place, end in enumerate(np.repeat(cuts[1:], np.diff(cuts)).tolist()):
+            apart = roots[place + 1:end] != roots[place]
+            if low[place] != high[place]:
+                apart &= blocks[place + 1:end] != blocks[place]
+            others = np.flatnonzero(apart) + place + 1
+            left.append(np.full(len(others), place))
+            right.append(others)
+            waiting += len(others)
+            if waiting > TOGETHER or place == len(ids) - 1:
+                one, two = np.concatenate(left), np.concatenate(right)
+                kept = plausible(marks, marks, one, two)
+                found.append(pd.DataFrame({"a": ids[one[kept]], "b": ids[two[kept]]}))
+                left, right, waiting = [], [], 0
+        return pd.concat(found).drop_duplicates()
+
     blocks = F.ceil(F.col("n") / BLOCK)
+    sizes = saved(members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 <> r2"))
+    groups = (sizes.agg(F.sum(F.col("n") * blocks)).first()[0] or 0) // BLOCK + 1
     dealt = (
-        members.join(sizes.filter("r1 <> r2"), "band")
+        members.join(sizes, "band")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        .withColumn("group", F.pmod(F.xxhash64("band", "low", "high"), F.lit(groups)))
     )
-    return dealt.select("band", "low", "high", "id", "root", "block", "signature").groupBy("band", "low", "high").applyInPandas(
+    return dealt.select("group", "band", "low", "high", "id", "root", "block", "signature").groupBy("group").applyInPandas(
         lambda group: compare(group), "a long, b long").distinct()
 
 
