@@ -253,7 +253,7 @@ def reconcile(fact_sales: DataFrame, fact_opex: DataFrame, dim_account: DataFram
     """
     c = read_controls(controls)
     label = F.upper(F.substring("period", 1, 4))
-    suffix = F.upper(F.trim(F.substring("period", 5, 100)))
+    suffix = F.upper(F.trim(F.expr("substring(period, 5)")))
     c = c.withColumn("_fy", label).withColumn("_half", F.when(suffix.isin("H1", "H2"), suffix))
     sales, opex = _halves(fact_sales, fact_opex, dim_account, s)
 

@@ -607,9 +607,9 @@ def executive_summary(spark: SparkSession, source: str, fiscal_year: int | None
 def measures_at_any_grain(
     spark: SparkSession, source: str, names: list[str] | None = None, by: list[str] | None = None, where: dict | None = None
 ) -> DataFrame:
-    """Any named measures at any valid grain; by default every measure per fiscal year and store."""
+    """Any named measures at any valid grain; by default every measure per fiscal year and store. An empty grain gives one row for the chain."""
     names = names or list(MEASURES)
-    by = by or ["fiscal_year_no", "branch_code"]
+    by = ["fiscal_year_no", "branch_code"] if by is None else by
     return _measures(spark, source).evaluate(names, by, where)
 
 

@@ -20,7 +20,7 @@ from storemart.operators import checks as ck
 from storemart.operators import stage as st
 from storemart.operators.frames import union_all
 from storemart.operators.model import STAR_TABLES, Staged, Star, build_star, stage_all
-from storemart.sources.layers import read_layer, write_layer
+from storemart.sources.layers import exists, read_layer, write_layer
 from storemart.sources.raw import RAW_TABLES, Raw
 
 STAGED_TABLES = ("stg_pos_sales", "stg_pos_voids", "stg_branches", "stg_items", "stg_item_costs", "stg_accounts", "stg_ledger", "stg_budget")
@@ -160,10 +160,9 @@ def _current_pointer(target: str) -> str:
 
 def published_run(spark: SparkSession, target: str) -> str | None:
     """Folder of the currently published run, or None when nothing was published."""
-    try:
-        rows = spark.read.text(_current_pointer(target)).collect()
-    except Exception:
+    if not exists(spark, _current_pointer(target)):
         return None
+    rows = spark.read.text(_current_pointer(target)).collect()
     return rows[0]["value"] if rows else None
 
 

@@ -302,7 +302,7 @@ def pnl_pivot(lines: DataFrame, branches: list[str]) -> DataFrame:
         "pl_group", "pl_line", "branch_code", "amount", F.lit(1).alias("_order")
     )
     subtotal = lines.select(
-        "pl_group", F.concat(F.lit("Total "), F.substring("pl_group", 3, 100)).alias("pl_line"), "branch_code", "amount",
+        "pl_group", F.concat(F.lit("Total "), F.expr("substring(pl_group, 3)")).alias("pl_line"), "branch_code", "amount",
         F.lit(2).alias("_order"),
     )
     ebitda = lines.select(

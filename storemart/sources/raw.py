@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storemart.sources.layers import exists
+
 RAW_TABLES = (
     "pos_lines",
     "branches",
@@ -25,8 +27,13 @@ RAW_TABLES = (
 
 
 def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One extract from a folder holding `<name>.parquet`."""
-    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    """One extract from a folder that holds `<name>.parquet`, or else CSV files whose names start with `<name>`."""
+    path = f"{source.rstrip('/')}/{name}"
+    if exists(spark, f"{path}.parquet"):
+        return spark.read.parquet(f"{path}.parquet")
+    landed = land_csv(spark, f"{path}*.csv")
+    # Only till lines arrive in several files, of which the earliest counts.
+    return landed if name == "pos_lines" else landed.drop("source_file")
 
 
 def land_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
