@@ -6,12 +6,13 @@ import math
 import os
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storemart.sources.layers import checkpoint_root
+from storemart.sources.layers import checkpoint_root, work_root
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like `saved`, but as compressed Parquet: for tables of many rows, a fraction of a checkpoint's size."""
+    path = work_root(df.sparkSession, "corpus", uuid.uuid4().hex)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table for broadcasting when its counted rows allow it; otherwise the join stays a shuffle."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df

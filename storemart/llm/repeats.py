@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import saved, ship_code
+from storemart.llm.common import ship_code, written
 
 #: Units of a window.
 WINDOW = 50
@@ -96,7 +96,7 @@ def compare_prints(parts: DataFrame, docs: DataFrame, units_of: Callable[[str |
                     [pa.array(block), pa.array(np.full(len(block), id_)), pa.array(place.astype(np.int32)), pa.array(window.view(np.int64))],
                     names=["block", "id", "place", "window"])
 
-    windows = saved(with_texts(parts, docs).mapInArrow(run, "block long, id long, place int, window long"))
+    windows = written(with_texts(parts, docs).mapInArrow(run, "block long, id long, place int, window long"))
     firsts = windows.groupBy("window").agg(F.min("id").alias("first"))
     return windows.join(firsts, "window").groupBy("block").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("place", "first"))), lambda x: x["first"]).alias("firsts"))
@@ -140,10 +140,11 @@ def repeated_windows(
         return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["id", "start", "n", "landmark", "block"])
 
     found = docs.select("id", "text").mapInArrow(run, BLOCKS)
-    shared = found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark")
-    found = saved(found.join(shared, "landmark"))
+    # Written first, so that the join reads both sides from plain shuffles and Spark can split a very common landmark.
+    shared = written(found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark"))
+    found = written(found.join(shared, "landmark"))
     distinct = found.groupBy("landmark", "block").agg(F.min(F.struct("id", "start", "n")).alias("first")).select("landmark", "block", "first.*")
-    distinct = saved(distinct.join(distinct.groupBy("landmark").agg(F.count("*").alias("different")), "landmark"))
+    distinct = written(distinct.join(distinct.groupBy("landmark").agg(F.count("*").alias("different")), "landmark"))
     firsts = distinct.filter("different = 1").select("block", F.expr("array_repeat(id, n)").alias("firsts"))
     if compare:
         firsts = firsts.union(compare(distinct.filter(F.col("different").between(2, CROWD)), docs))
