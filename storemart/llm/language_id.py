@@ -18,7 +18,7 @@ ORDER = 4
 #: N-grams kept per language, the most frequent first; they bound the model that is sent to every task.
 GRAMS = 250_000
 
-#: Labelled texts used at most to learn which cross-entropies are usual in a language.
+#: Different texts of each language used at most to learn which cross-entropies are usual in it.
 CALIBRATION_TEXTS = 20_000
 
 #: Nats added to the rejection limit of a text of one character; it falls with the root of the length.
@@ -141,19 +141,37 @@ def count_grams(labelled: DataFrame, text_column: str = "text", language_column:
 
     def counted(language: str, own: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(own), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array([language] * len(keys)), pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
+        return pa.RecordBatch.from_arrays([pa.array([language] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
 
     ship_code(labelled.sparkSession)
     texts = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     return texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def calibration_texts(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """Texts (`text`, `lang`) that show what is usual in each language: all of a small one, a share of a large one.
+
+    A language's texts are dealt into parts by hash, and the part that holds
+    the smallest hash is taken, so that no language is left without any.
+    Texts without a letter show nothing and don't count.
+    """
+    texts = (
+        labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
+        .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_hash", F.xxhash64("text"))
+    )
+    parts = texts.select("lang", "_hash").distinct().groupBy("lang").agg(
+        F.ceil(F.count("*") / CALIBRATION_TEXTS).alias("_parts"), F.min("_hash").alias("_least")
+    )
+    taken = F.pmod("_hash", "_parts") == F.pmod("_least", "_parts")
+    return texts.join(F.broadcast(parts), "lang").filter(taken).select("text", "lang")
+
+
 def learn_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", max_grams: int = GRAMS) -> KneserNey | None:
     """Models of all languages of the labelled texts, or None without any.
 
     Counts cover all labelled texts. Each language keeps its `max_grams` most
-    frequent n-grams, which bounds what the driver gathers and sends. About
-    `CALIBRATION_TEXTS` texts at most calibrate the rejection.
+    frequent n-grams, which bounds what the driver gathers and sends. The
+    rejection is calibrated for each language on its own texts.
     """
     counts = saved(count_grams(labelled, text_column, language_column))
     tables = {}
@@ -164,12 +182,9 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     if not tables:
         return None
     model = KneserNey.fit(tables)
-    # A sample of bounded size shows which cross-entropies are usual.
-    texts = labelled.select(F.col(text_column).alias("text")).filter(F.col(language_column).isNotNull())
-    one_in = texts.count() // CALIBRATION_TEXTS + 1
-    usual = identify_languages(texts.filter(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0), model, "text", "text")
-    quantiles = usual.filter("entropy is not null").groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.999).alias("limit"))
-    model.limits = {row.lang_pred: row.limit for row in quantiles.collect()}
+    usual = identify_languages(calibration_texts(labelled, text_column, language_column), model, "lang", "text")
+    quantiles = usual.filter("entropy is not null").groupBy("lang").agg(F.percentile_approx("entropy", 0.999).alias("limit"))
+    model.limits = {row.lang: row.limit for row in quantiles.collect()}
     return model
 
 
@@ -200,7 +215,7 @@ def identify_languages(docs: DataFrame, model: KneserNey | None, id_column: str
                 best = int(entropy.argmin())
                 share = 1 / np.exp(np.maximum((entropy[best] - entropy) * min(len(codes), 50), -700)).sum()
                 language = model.languages[best]
-                limit = 1.5 * model.limits.get(language, np.inf) + ALLOWANCE / len(codes) ** 0.5
+                limit = 1.5 * model.limits.get(language, 0.0) + ALLOWANCE / len(codes) ** 0.5
                 rows.append((language, float(share), float(entropy[best]), bool(entropy[best] > limit)))
             columns = zip(*rows, strict=True) if rows else [()] * 4
             kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from storemart.llm import language_id
 from storemart.llm.chat_format import PARTS, escape, format_chats, formatted_text, learned_text, read_turns, unescape
 from storemart.llm.language_id import identify_languages, learn_languages
 from storemart.llm.token_counts import count_tokens
@@ -61,3 +62,13 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert all(0 <= r.score <= 1 for r in rows)
     assert learn_languages(labelled.limit(0)) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
+
+
+def test_a_rare_language_has_a_limit_too(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "CALIBRATION_TEXTS", 4)
+    english = "the cat sat on the mat and then the other cat went home with the hat "
+    labelled = documents(spark, [(i, english * (i % 50 + 1), "en", "s") for i in range(400)] + [(400, "kissa istuu matolla", "fi", "s"), (401, "12 !!", "xx", "s")])
+    model = learn_languages(labelled)
+    assert set(model.limits) == {"en", "fi"}
+    unlike = identify_languages(documents(spark, [(1, "жщ фъю эыж шщц юэя " * 9), (2, "kissa istuu matolla"), (3, english)]), model)
+    assert {r.doc_id: r.rejected for r in unlike.collect()} == {1: True, 2: False, 3: False}
