@@ -11,7 +11,7 @@ from storemart.llm.common import WORD, buckets_for, group_key, running_total, sa
 #: Permuted blocks that each source is cut into before they are split among output shards.
 BLOCKS = 64
 
-#: Single documents drawn or put back per source after its permuted run.
+#: Single documents drawn or put back per source when its permuted run can't be continued.
 CHANGES = 4
 
 
@@ -69,21 +69,50 @@ def _gap(column: str) -> Column:
     return F.first("_rest") - F.sum(F.col(column) * F.col("size"))
 
 
+def _continue_runs(drawn: DataFrame) -> DataFrame:
+    """Fill what each source is short of, past the documents that are too long for it, until none fits.
+
+    Each pass goes through the permuted documents that still fit, by running
+    total, so what is left becomes shorter than one of them. A single
+    document of just the missing length ends it. A source above its target
+    puts documents back in the same way.
+    """
+    while True:
+        gaps = drawn.groupBy("_source").agg(_gap("_extra").alias("_open"))
+        room = F.abs("_open")
+        fits = (room > 0.5) & (F.col("size") <= room + 0.5) & (F.col("_extra") == (F.col("_open") < 0).cast("int"))
+        pool = drawn.join(gaps, "_source").withColumn("_fit", F.when(fits, F.col("size")).otherwise(0))
+        last = saved(pool.filter("_fit > 0").groupBy("_source").agg(
+            F.min(F.when(F.abs(room - F.col("_fit")) <= 0.5, F.col("_before"))).alias("_last")
+        ))
+        if last.isEmpty():
+            return drawn
+        passed = running_total(pool, "_source", "_bucket", ["_mix", "_id"], "_fit", "_passed").join(last, "_source", "left")
+        turned = F.when(F.col("_last").isNotNull(), F.col("_before") == F.col("_last")).otherwise(F.col("_passed") + F.col("_fit") <= room + 0.5)
+        drawn = saved(
+            passed.withColumn("_extra", F.when((F.col("_fit") > 0) & turned, 1 - F.col("_extra")).otherwise(F.col("_extra")))
+            .select(*drawn.columns)
+        )
+
+
 def _settle(drawn: DataFrame, repeats: int) -> DataFrame:
-    """Bring each source nearer its target by a few single changes: one document drawn, or one put back.
+    """Bring each source that is still off its target nearer by single changes: one document drawn, or one put back.
 
-    The first change draws a document even if that overshoots, since putting
-    another back can then come closer than either alone. A source for which
-    the changes don't help keeps its permuted run.
+    The first change draws a document even if that overshoots; then as many
+    others are put back as the excess holds, which can come closer than the
+    run alone. A source for which the changes don't help keeps its run.
     """
     drawn = drawn.withColumn("_run", F.col("_extra"))
     for change in range(CHANGES):
+        gaps = saved(drawn.groupBy("_source").agg(_gap("_extra").alias("_open")).filter(F.abs("_open") > 0.5))
+        if gaps.isEmpty():
+            break
         words = F.when(F.col("_extra") == 1, -F.col("size")).otherwise(F.col("size"))
         after = F.abs(F.col("_open") - words)
         allowed = (F.col("_extra") == 0) if change == 0 else (after < F.abs("_open"))
         best = (
             drawn.filter((F.col("size") > 0) & (F.col("_whole") < repeats))
-            .join(drawn.groupBy("_source").agg(_gap("_extra").alias("_open")), "_source").filter(allowed)
+            .join(gaps, "_source").filter(allowed)
             .groupBy("_source").agg(F.min(F.struct(after, "_before")).alias("_best"))
         )
         # Documents with words start at different places of their source's permuted run.
@@ -92,6 +121,8 @@ def _settle(drawn: DataFrame, repeats: int) -> DataFrame:
             drawn.join(best, "_source", "left")
             .withColumn("_extra", F.when(chosen, 1 - F.col("_extra")).otherwise(F.col("_extra"))).drop("_best")
         )
+        if change == 0:
+            drawn = _continue_runs(drawn)
     helped = drawn.groupBy("_source").agg((F.abs(_gap("_extra")) < F.abs(_gap("_run"))).alias("_helped"))
     return drawn.join(helped, "_source").withColumn("_extra", F.when(F.col("_helped"), F.col("_extra")).otherwise(F.col("_run")))
 
@@ -104,8 +135,8 @@ def mix_sources(
 
     A document's size is its number of words. A source above its own size is
     taken whole as often as it fits; the rest is drawn from its documents in
-    a seeded permutation up to the target, and a few single changes settle
-    what is left. Drawn documents form permuted blocks, which a splitting
+    a seeded permutation up to the target, past those too long for what is
+    left, and a few single changes settle the rest. Drawn documents form permuted blocks, which a splitting
     tree sends to the output shards. No document is taken more than
     `repeats` times, and reruns agree.
 
@@ -141,7 +172,7 @@ def mix_sources(
         .withColumn("_block", F.least(F.floor(F.col("_before") * BLOCKS / F.greatest("source_size", F.lit(1))), F.lit(BLOCKS - 1)).cast("int"))
     )
     settled = saved(
-        _settle(drawn, repeats)
+        _settle(_continue_runs(drawn), repeats)
         .withColumn("copies", F.when(F.col("size") > 0, F.col("_whole") + F.col("_extra")).otherwise(0))
         .select("_id", "_source", "_block", "size", "source_size", "target", "copies")
     )

@@ -53,3 +53,13 @@ def test_mix_of_nothing_and_of_empty_texts(spark):
     assert [r.taken for r in mix_sources(docs, cycled_weights(docs)).collect()] == [0, 0]
     none = docs.limit(0)
     assert mix_sources(none, cycled_weights(none)).count() == 0
+
+
+def test_one_very_long_document_does_not_move_a_source_off_its_target(spark):
+    docs = documents(spark, [(i, "word " * (20_000 if i == 0 else 100), "en", "long" if i < 201 else "other") for i in range(801)])
+    weights = spark.createDataFrame([("long", 24.0), ("other", 76.0)], "source string, weight double")
+    for seed in (1, 2, 3):
+        rows = mix_sources(docs, weights, seed=seed).join(docs, "doc_id").collect()
+        for source in ("long", "other"):
+            own = [r for r in rows if r.source == source]
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 1, (seed, source)
