@@ -48,6 +48,12 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_own_table(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the caller wrote in this run and no longer reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table for broadcasting when its counted rows allow it; otherwise the join stays a shuffle."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df

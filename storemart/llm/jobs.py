@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.llm.chat_format import format_chats, formatted_text, learned_text, read_turns, text_parts
+from storemart.llm.common import broadcast_if_small, group_key
 from storemart.llm.decontaminate import contamination_report
+from storemart.llm.infill import fill_in_middle
+from storemart.llm.jaccard_join import join_similar
 from storemart.llm.language_id import identify_languages, learn_languages
 from storemart.llm.mixing import cycled_weights, mix_sources
 from storemart.llm.near_duplicates import near_duplicates
@@ -16,6 +20,7 @@ from storemart.llm.nearest import top_inner_products
 from storemart.llm.sharding import stratified_shards
 from storemart.llm.suffix_repeats import remove_repeated_bytes
 from storemart.llm.token_counts import count_tokens
+from storemart.llm.vector_codes import compress_vectors
 from storemart.llm.word_repeats import remove_repeated_words
 
 
@@ -98,3 +103,27 @@ def remove_repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame
 def remove_repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes left in each document after 50-byte strings of earlier documents are removed, as counts and a digest."""
     return remove_repeated_bytes(table(spark, folder, "documents")).drop("kept")
+
+
+def rearrange_documents_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut into prefix, middle and suffix, with digests of the training text and of the text rebuilt from it."""
+    formed = fill_in_middle(table(spark, folder, "documents"))
+    return formed.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document when sets of three-word shingles that are 90% alike are linked."""
+    return join_similar(table(spark, folder, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, their errors alone and per label, and a digest of the codebooks."""
+    coded, books = compress_vectors(table(spark, folder, "embeddings"))
+    coded = coded.withColumn("_label", group_key("label"))
+    totals = coded.groupBy("_label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(broadcast_if_small(totals, totals.count()), "_label").select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
