@@ -41,9 +41,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
+def new_path(spark: SparkSession) -> str:
+    """A path below the shared checkpoint folder that no other table has."""
+    return work_root(spark, "corpus", uuid.uuid4().hex)
+
+
+def written(df: DataFrame, path: str | None = None) -> DataFrame:
     """Like `saved`, but as compressed Parquet: for tables of many rows, a fraction of a checkpoint's size."""
-    path = work_root(df.sparkSession, "corpus", uuid.uuid4().hex)
+    path = path or new_path(df.sparkSession)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,14 +12,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import broadcast_if_small, saved, ship_code, written
+from storemart.llm.common import broadcast_if_small, new_path, remove_own_table, saved, ship_code, written
 from storemart.llm.components import components
 
 SHINGLE = 3
 #: Links need 100 * shared shingles >= PERCENT * shingles of either.
 PERCENT = 90
 #: The first prefix of a set grows by one token, and by one required match, for this many tokens of the set.
-SPREAD = 20
+SPREAD = 10
 #: Tokens and documents compared in one task; larger groups are compared block by block.
 BLOCK_TOKENS, BLOCK_DOCUMENTS = 2_000_000, 4096
 
@@ -62,19 +63,24 @@ def with_possible_partners(sets: DataFrame) -> DataFrame:
 
     Two linked sets whose prefixes are m tokens longer than `spare` share at
     least m of them. The smaller one has the lower m, and at least `PERCENT`
-    of the other's tokens.
+    of the other's tokens. So their sizes fall into one class of sizes or
+    into neighbouring ones, and a token counts only if it is seen there.
     """
+    size_class = F.floor(F.log("n_shingles") / math.log(101 / PERCENT)).cast("int")
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(size_class + step, F.lit(63))) for step in (-1, 0, 1)]
     tokens = sets.select("id", "n_shingles", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").count().filter("count > 1").select("token")
+    seen = tokens.withColumn("bit", bits[1]).groupBy("token").agg(F.count("*").alias("rows"), F.bit_or("bit").alias("classes")).filter("rows > 1")
+    near = (F.col("rows") > F.bit_count("classes")) | (F.col("classes").bitwiseAND(bits[0].bitwiseOR(bits[2])) != 0)
     needed = 1 + F.floor(F.ceil(F.col("n_shingles") * PERCENT / 100) / SPREAD)
-    return tokens.join(shared, "token", "left_semi").groupBy("id", "n_shingles").count().filter(F.col("count") >= needed).select("id")
+    return tokens.join(seen, "token").filter(near).groupBy("id", "n_shingles").count().filter(F.col("count") >= needed).select("id")
 
 
-def shared_tokens(docs: DataFrame, ids: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def shared_tokens(docs: DataFrame, ids: DataFrame, id_column: str, text_column: str, path: str) -> DataFrame:
     """The tokens that each of the documents shares with another one, rarest first (id, n, common, seen).
 
     `seen` says in how many sets each token occurs. Tokens of one set only
-    come before all of these and can't match.
+    come before all of these and can't match. The result reads whole sets
+    from a table at `path`.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,14 +88,12 @@ def shared_tokens(docs: DataFrame, ids: DataFrame, id_column: str, text_column:
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "tokens"])
 
-    ids = saved(ids)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_column).join(broadcast_if_small(ids, ids.count()), "id", "left_semi")
-    tokens = written(texts.dropDuplicates(["id"]).mapInArrow(run, "id long, n long, tokens array<long>")).select("id", "n", F.explode("tokens").alias("token"))
+    sets = written(texts.mapInArrow(run, "id long, n long, tokens array<long>"), path)
+    tokens = sets.select("id", F.explode("tokens").alias("token"))
     seen = tokens.groupBy("token").agg(F.count("*").alias("seen")).filter("seen > 1")
-    return (
-        tokens.join(seen, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("seen", "token"))).alias("common"))
-        .select("id", "n", F.col("common.token").alias("common"), F.col("common.seen").alias("seen"))
-    )
+    common = tokens.join(seen, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("seen", "token"))).alias("common"))
+    return sets.select("id", "n").join(common, "id").select("id", "n", F.col("common.token").alias("common"), F.col("common.seen").alias("seen"))
 
 
 def with_prefixes(sets: DataFrame) -> DataFrame:
@@ -111,83 +115,121 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
 
 
 class Group:
-    """Sets that may be linked, as one run of tokens (`flat`) cut at `starts`."""
-
-    def __init__(self, sets: list[np.ndarray], n: np.ndarray, prefix: np.ndarray, matches: np.ndarray):
-        tokens, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
-        self.sizes = np.array([len(s) for s in sets])
+    """The rows of a bucket and pair of blocks, by id: their tokens as one run (`flat`), cut at `starts`."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.rows = rows.sort_values("id")
+        for name in ("id", "root", "block", "n", "matches", "place", "prefix"):
+            setattr(self, name, self.rows[name].to_numpy())
+        tokens, self.flat = np.unique(np.concatenate(list(self.rows["tokens"])), return_inverse=True)
+        self.sizes = self.rows["tokens"].map(len).to_numpy()
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.n, self.prefix, self.matches = n, np.minimum(prefix, self.sizes), matches
         self.mark = np.zeros(len(tokens), bool)
+        self.split = rows["low"].iloc[0] != rows["high"].iloc[0]
+
+    def apart(self, one: int, root: np.ndarray) -> np.ndarray:
+        """Later rows of another class, and of the other block if there are two, whose set size allows a link."""
+        others = root[one + 1:] != root[one]
+        if self.split:
+            others &= self.block[one + 1:] != self.block[one]
+        others = np.flatnonzero(others) + one + 1
+        least, most = np.minimum(self.n[one], self.n[others]), np.maximum(self.n[one], self.n[others])
+        return others[100 * least >= PERCENT * most]
 
     def overlap(self, one: int, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many of the first tokens of `one` are among the first tokens of each other set."""
+        """How many of the first tokens of `one` are among the first tokens of each other row."""
         own = self.flat[self.starts[one]:self.starts[one] + lengths[one]]
         self.mark[own] = True
         size = lengths[others]
         ends = np.cumsum(size)
-        places = np.arange(ends[-1]) + np.repeat(self.starts[others] - ends + size, size)
+        places = np.arange(size.sum()) + np.repeat(self.starts[others] - ends + size, size)
         found = np.concatenate(([0], np.cumsum(self.mark[self.flat[places]])))
         self.mark[own] = False
         return found[ends] - found[ends - size]
 
+    def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others whose prefix shares enough tokens, and none before this bucket's: earlier ones have their own bucket."""
+        others = others[self.overlap(one, others, self.prefix) >= np.minimum(self.matches[one], self.matches[others])]
+        return others[self.overlap(one, others, self.place) == 0]
+
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others that are linked with `one`: sizes, then prefixes, then whole sets are compared."""
-        least, most = np.minimum(self.n[one], self.n[others]), np.maximum(self.n[one], self.n[others])
-        others = others[100 * least >= PERCENT * most]
-        if len(others):
-            others = others[self.overlap(one, others, self.prefix) >= np.minimum(self.matches[one], self.matches[others])]
-        if len(others):
-            both = self.overlap(one, others, self.sizes)
-            others = others[100 * both >= PERCENT * (self.n[one] + self.n[others] - both)]
-        return others
+        both = self.overlap(one, others, self.sizes)
+        return others[100 * both >= PERCENT * (self.n[one] + self.n[others] - both)]
+
+
+def rows_with_candidates(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows whose prefix makes a link to a row of another class possible."""
+    kept = []
+    for _, part in rows.groupby(["token", "low", "high"], sort=False):
+        group = Group(part)
+        wanted = np.zeros(len(part), bool)
+        for one in range(len(part) - 1):
+            others = group.candidates(one, group.apart(one, group.root))
+            wanted[others] = True
+            wanted[one] |= len(others) > 0
+        kept.append(group.rows[wanted])
+    return pd.concat(kept).drop(columns=["tokens"])
 
 
-def links_between_roots(rows: pd.DataFrame) -> pd.DataFrame:
+def links_between_classes(rows: pd.DataFrame) -> pd.DataFrame:
     """Links (a, b) that join the rows' classes as far as they are linked, one for each join.
 
-    Rows of one bucket and pair of blocks are a group; sets that a link
-    already joins, directly or through others, aren't compared.
+    Sets that a link already joins, directly or through others, aren't compared.
     """
     found = []
-    for (_, low, high), part in rows.groupby(["token", "low", "high"], sort=False):
-        part = part.sort_values("id")
-        group = Group(list(part["common"]), *(part[c].to_numpy() for c in ("n", "prefix", "matches")))
-        ids, block, root = (part[c].to_numpy() for c in ("id", "block", "root"))
-        root = root.copy()
-        for one in range(len(ids) - 1):
-            apart = root[one + 1:] != root[one]
-            if low != high:
-                apart &= block[one + 1:] != block[one]
-            others = np.flatnonzero(apart) + one + 1
-            if len(others):
-                others = group.linked(one, others)
-                joined, firsts = np.unique(root[others], return_index=True)
-                found += [(ids[one], ids[other]) for other in others[firsts]]
-                root[np.isin(root, joined)] = root[one]
+    for _, part in rows.groupby(["token", "low", "high"], sort=False):
+        group = Group(part)
+        root = group.root.copy()
+        for one in range(len(part) - 1):
+            others = group.linked(one, group.candidates(one, group.apart(one, root)))
+            joined, firsts = np.unique(root[others], return_index=True)
+            found += [(group.id[one], group.id[other]) for other in others[firsts]]
+            root[np.isin(root, joined)] = root[one]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+ROW = "group long, token long, low int, high int, id long, block int, root long, place int, n long, prefix int, matches int"
+
+
 def compare_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the classes that meet in a bucket; `members` holds token, id and root.
+    """Links between the classes that meet in a bucket; `members` holds token, place, id and root.
 
-    A bucket too large for one task is dealt into blocks by id, and every
-    two blocks meet in a task of their own.
+    Prefixes are compared first, and only sets that may have a link are sent
+    on whole. A bucket too large for one task is dealt into blocks by id, and
+    every two blocks meet in a task of their own.
     """
-    filled = members.join(sets.drop("buckets"), "id")
-    sizes = members.join(sets.select("id", F.size("common").alias("size")), "id").groupBy("token").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    sizes = saved(sizes.select("token", "size", F.ceil(F.greatest(F.col("rows") / BLOCK_DOCUMENTS, F.col("size") / BLOCK_TOKENS)).cast("int").alias("blocks")))
+    members = saved(members.join(sets.select("id", "n", "prefix", "matches", F.size("common").alias("size")), "id"))
+    sizes = saved(members.groupBy("token").agg(
+        F.sum("size").alias("size"), F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_TOKENS)).cast("int").alias("blocks")))
     total = sizes.agg(F.count("*"), F.sum(F.col("size") * F.col("blocks"))).first()
     groups = (total[1] or 0) // BLOCK_TOKENS + 1
     dealt = (
-        filled.join(broadcast_if_small(sizes, total[0]), "token")
+        members.join(broadcast_if_small(sizes.drop("size"), total[0]), "token")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
         .withColumn("group", F.pmod(F.xxhash64("token", "low", "high"), F.lit(groups)))
     )
-    wanted = ["group", "token", "low", "high", "id", "block", "root", "n", "prefix", "matches", "common"]
-    return dealt.select(*wanted).groupBy("group").applyInPandas(lambda rows: links_between_roots(rows), "a long, b long")
+    names = [part.split()[0] for part in ROW.split(", ")]
+    heads = dealt.join(sets.select("id", F.slice("common", 1, F.col("prefix")).alias("tokens")), "id")
+    plausible = saved(heads.select(*names, "tokens").groupBy("group").applyInPandas(rows_with_candidates, ROW))
+    whole = plausible.join(sets.select("id", F.col("common").alias("tokens")), "id")
+    return whole.select(*names, "tokens").groupBy("group").applyInPandas(links_between_classes, "a long, b long")
+
+
+def with_overlap(pairs: DataFrame, sets: DataFrame, tokens: Column) -> DataFrame:
+    """Pairs (a, b) with both set sizes, the matches required of their prefixes, and how many of `tokens` they share."""
+    one, two = (sets.select(F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("matches").alias(f"m{i}"), tokens.alias(f"set{i}")) for i in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "na", "nb", F.least("ma", "mb").alias("needed"), F.size(F.array_intersect("seta", "setb")).alias("both"))
+
+
+def first_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of documents to the smallest id of a bucket; of several such ids, the one that shares most of the prefix is tried."""
+    pairs = members.filter("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    heads = with_overlap(pairs, sets, F.slice("common", 1, F.col("prefix")))
+    heads = heads.filter((F.col("both") >= F.col("needed")) & (100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")))
+    tried = saved(heads.groupBy("b").agg(F.max_by("a", F.struct("both", -F.col("a"))).alias("a")))
+    return with_overlap(tried, sets, F.col("common")).filter(100 * F.col("both") >= PERCENT * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
 def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -201,13 +243,13 @@ def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFr
 def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Class of similar documents for every document; two are linked at a Jaccard similarity of 0.9 or more.
 
-    Equal sets are one class from the start, and one of them stands for all.
     A first prefix of each set shows which documents can have a partner at
-    all. For those, tokens are put in order of their frequency. Sets that
+    all. Of those with equal sets, which are one class from the start, one
+    stands for all. Their tokens are put in order of their frequency. Sets that
     share a token of their short prefix meet in a bucket; the more
     candidates a set is expected to meet there, the longer a prefix is
     compared and the more shared tokens it must show before the whole sets
-    are. Each set is first compared with the smallest id of its buckets, and
+    are. Each set is first compared with the smallest id of one bucket, and
     then only sets of different classes are. No link between different texts
     is missed, and what is passed on grows with the documents, not with pairs.
 
@@ -219,19 +261,19 @@ def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     ship_code(docs.sparkSession)
     docs = one_text_per_id(docs, id_column, text_column)
-    described = written(describe(docs, id_column, text_column))
+    path, longer = new_path(docs.sparkSession), new_path(docs.sparkSession)
+    with_prefix = written(describe(docs, id_column, text_column), path)
+    described = saved(with_prefix.drop("prefix"))
     firsts = described.filter("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first"))
-    unique = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    sets = written(with_prefixes(shared_tokens(docs, with_possible_partners(unique), id_column, text_column)))
-    members = sets.select("id", F.explode("buckets").alias("token"))
+    wanted = saved(with_possible_partners(with_prefix).join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
+    remove_own_table(docs.sparkSession, path)
+    sets = written(with_prefixes(shared_tokens(docs, wanted, id_column, text_column, longer)))
+    remove_own_table(docs.sparkSession, longer)
+    members = sets.select("id", F.posexplode("buckets").alias("place", "token"))
     lows = members.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("token", "low")
     members = saved(members.join(lows, "token"))
-    pairs = members.filter("low < id").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    one, two = (sets.select(F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("common").alias(f"set{i}")) for i in "ab")
-    both = F.size(F.array_intersect("seta", "setb"))
-    fits = 100 * F.least("na", "nb") >= PERCENT * F.greatest("na", "nb")
-    links = saved(pairs.join(one, "a").join(two, "b").filter(fits & (100 * both >= PERCENT * (F.col("na") + F.col("nb") - both))).select("a", "b"))
-    placed = members.select("token", "id").join(components(links), "id", "left").select("token", "id", F.coalesce("root", "id").alias("root"))
+    links = saved(first_links(members, sets))
+    placed = members.select("token", "place", "id").join(components(links), "id", "left").select("token", "place", "id", F.coalesce("root", "id").alias("root"))
     mixed = placed.groupBy("token").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 <> r2").select("token")
     more = compare_buckets(saved(placed.join(mixed, "token", "left_semi")), sets)
     roots = components(saved(links.union(more)))
