@@ -6,6 +6,13 @@ a NULL-safe full outer join, and only then are the ratios taken. Every ratio
 is a ratio of sums through `try_divide`, so a zero or missing denominator
 gives NULL. VAT is removed once, from exact decimal sums.
 
+A set of grains can be asked for at once: each fact is then cleaned and summed
+a single time, and every total is worked out afresh from its own rows.
+
+Like-for-like stores are worked out for each period of the grain: a store
+counts when it was open a year before the period's first day and did not close
+before its last (capped at the last sale date).
+
 Ledger and budget rows sit on the first of the month and carry no item, so
 asking for them by day, week, item, cashier or payment type is an error.
 """
@@ -17,6 +24,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from storemart.config import DEFAULT, Settings
 from storemart.functions import (
@@ -57,6 +65,9 @@ VOID_COMPONENTS = ("void_incl",)
 OPEX_COMPONENTS = ("opex", "labour")
 BUDGET_COMPONENTS = ("budget_sales", "budget_gp")
 LY_COMPONENTS = ("ly_net_incl", "ly_cost")
+LFL_COMPONENTS = ("lfl_stores", "lfl_net_incl", "lfl_ly_net_incl")
+# Tells the grains of one evaluation apart; as Spark's grouping_id over the grain columns.
+LEVEL = "_level"
 
 
 def _sales(c: dict, s: Settings) -> Column:
@@ -80,6 +91,11 @@ def _gp_ly(c: dict, s: Settings) -> Column:
     return _sales_ly(c, s) - c["ly_cost"].cast("double")
 
 
+def _lfl_growth(c: dict, s: Settings) -> Column:
+    now, before = excl_vat(c["lfl_net_incl"], s), excl_vat(c["lfl_ly_net_incl"], s)
+    return ratio(now - before, before)
+
+
 # name -> (components needed, expression over components)
 MEASURES: dict[str, tuple[tuple[str, ...], Callable[[dict, Settings], Column]]] = {
     "Sales": (("net_incl",), _sales),
@@ -111,16 +127,29 @@ MEASURES: dict[str, tuple[tuple[str, ...], Callable[[dict, Settings], Column]]]
     "Avg Selling Price": (("gross_incl", "units"), lambda c, s: ratio(excl_vat(c["gross_incl"], s), c["units"])),
     "Avg Unit Cost": (("cost", "units"), lambda c, s: ratio(c["cost"], c["units"])),
     "Sales Mix %": (("net_incl", "mix_total"), lambda c, s: ratio(c["net_incl"], c["mix_total"])),
+    "LFL Stores": (("lfl_stores",), lambda c, s: F.coalesce(c["lfl_stores"], F.lit(0)).cast("bigint")),
+    "LFL Sales": (("lfl_net_incl",), lambda c, s: excl_vat(c["lfl_net_incl"], s)),
+    "LFL Sales LY": (("lfl_ly_net_incl",), lambda c, s: excl_vat(c["lfl_ly_net_incl"], s)),
+    "LFL Growth %": (("lfl_net_incl", "lfl_ly_net_incl"), _lfl_growth),
 }
-# Like-for-like measures need a store set per period and are evaluated by `like_for_like`.
-LFL_MEASURES = ("LFL Stores", "LFL Sales", "LFL Sales LY", "LFL Growth %")
-MEASURE_NAMES = tuple(MEASURES) + LFL_MEASURES
+MEASURE_NAMES = tuple(MEASURES)
 
 
 def _where_values(v) -> list:
     return list(v) if isinstance(v, (list, tuple, set, frozenset)) else [v]
 
 
+def rolled_up(sums: DataFrame, by: list[str], grains: list[list[str]] | None) -> DataFrame:
+    """Sums at the grain `by`, or with `grains` at each of those, marked by `LEVEL`."""
+    if grains is None:
+        return sums
+    return sums.groupingSets(grains, *by).agg(F.grouping_id().alias(LEVEL), *[F.sum(c).alias(c) for c in sums.columns if c not in by])
+
+
+def level_of(grain: list[str], by: list[str]) -> int:
+    return sum(1 << place for place, column in enumerate(reversed(by)) if column not in grain)
+
+
 class Measures:
     """Evaluates named measures over a star schema."""
 
@@ -172,99 +201,158 @@ class Measures:
             df = df.filter(F.col(k).isin(*_where_values(v)))
         return df
 
-    def _sales_agg(self, by: list[str], where: dict, comps: set[str]) -> DataFrame:
+    def _sales_agg(self, by: list[str], where: dict, comps: set[str], grains: list[list[str]] | None = None) -> DataFrame:
         s = self.s
         needed = set(by) | set(where)
         if "attach_txns" in comps:
             needed |= {"category"}
         df = self._filtered(self._with_attrs(self.star.fact_sales, "txn_date", needed, "sales"), where)
+        sums = {"net_incl": "net_incl", "gross_incl": "gross_incl", "discount_incl": "discount_incl", "cost": "cost_of_sales_excl", "units": "qty"}
+        sums = [F.sum(column).alias(c) for c, column in sums.items() if c in comps]
+        counted = [c for c in ("txns", "attach_txns") if c in comps]
+        if not counted:
+            return rolled_up(df.groupBy(*by).agg(*sums), by, grains)
+        # One row per transaction first, so that counting transactions never copies the lines.
         is_sale = F.col("txn_type") == s.sale_type
-        aggs = {
-            "net_incl": F.sum("net_incl"),
-            "gross_incl": F.sum("gross_incl"),
-            "discount_incl": F.sum("discount_incl"),
-            "cost": F.sum("cost_of_sales_excl"),
-            "units": F.sum("qty"),
-            "txns": F.count_distinct(F.when(is_sale, F.col("txn_id"))),
-            "attach_txns": F.count_distinct(F.when(is_sale & (F.col("category") == s.attach_category), F.col("txn_id"))),
-        }
-        return df.groupBy(*by).agg(*[aggs[c].alias(c) for c in SALES_COMPONENTS if c in comps])
-
-    def _ly_agg(self, by: list[str], where: dict) -> DataFrame:
+        kinds = {"txns": is_sale, "attach_txns": is_sale & (F.col("category") == s.attach_category)}
+        each = df.withColumn("_txn", F.col("txn_id")).groupBy(*by, "_txn").agg(*sums, *[F.max(kinds[c]).alias(c) for c in counted])
+        added = [F.sum(c).alias(c) for c in each.columns if c not in (*by, "_txn", *counted)]
+        if grains is None:
+            return each.groupBy(*by).agg(*added, *[F.count_if(c).alias(c) for c in counted])
+        distinct = [F.count_distinct(F.when(F.col(c), F.col("_txn"))).alias(c) for c in counted]
+        return each.groupingSets(grains, *by).agg(F.grouping_id().alias(LEVEL), *added, *distinct)
+
+    def _ly_agg(self, by: list[str], where: dict, grains: list[list[str]] | None = None) -> DataFrame:
         last = self.last_sale_date()
         fs = self.star.fact_sales.withColumn("txn_date", shift_year("txn_date"))
         if last is not None:
             fs = fs.filter(F.col("txn_date") <= F.lit(last))
         df = self._filtered(self._with_attrs(fs, "txn_date", set(by) | set(where), "sales"), where)
-        return df.groupBy(*by).agg(F.sum("net_incl").alias("ly_net_incl"), F.sum("cost_of_sales_excl").alias("ly_cost"))
-
-    def _void_agg(self, by: list[str], where: dict) -> DataFrame:
+        return rolled_up(df.groupBy(*by).agg(F.sum("net_incl").alias("ly_net_incl"), F.sum("cost_of_sales_excl").alias("ly_cost")), by, grains)
+
+    def like_for_like_stores(self, by: list[str], where: dict) -> DataFrame:
+        """The like-for-like stores (`_store`) of each period, with the grain's date and store attributes.
+
+        A period runs from its first to its last day in the calendar. Each
+        store lists the days it could start one on, so that stores and
+        periods meet by an equality.
+        """
+        dates = [c for c in by if c in DATE_ATTRS]
+        wanted = {k: v for k, v in where.items() if k in DATE_ATTRS}
+        days = self.star.dim_date.select(F.col("date").alias("_day"), *[DATE_ATTRS[c](F.col("date"), self.s).alias(c) for c in {*dates, *wanted}])
+        periods = self._filtered(days, wanted).groupBy(*dates).agg(F.min("_day").alias("_first"), F.max("_day").alias("_last")).filter("_first is not null")
+        last = self.last_sale_date()
+        end = F.least("_last", F.lit(last)) if last is not None else F.col("_last")
+        bounds = self.star.dim_date.agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+        first, final = bounds.select("_from").scalar(), bounds.select("_to").scalar()
+        stores = self._filtered(self.star.dim_branch, {k: v for k, v in where.items() if k in BRANCH_ATTRS})
+        stores = stores.withColumn("_from", F.greatest("open_date", first)).withColumn("_to", final).filter("_from <= _to")
+        stores = stores.withColumn("_first", F.explode(F.sequence("_from", "_to")))
+        open_before = F.col("open_date") <= F.add_months("_first", -12)
+        return stores.join(periods, "_first").filter(open_before & (F.col("close_date").isNull() | (F.col("close_date") >= end))).select(
+            *dates, F.col("branch_code").alias("_store"), *[c for c in by if c in BRANCH_ATTRS])
+
+    def _lfl_agg(self, by: list[str], where: dict, comps: set[str], grains: list[list[str]] | None = None) -> DataFrame:
+        levels = [(level_of(grain, by), grain) for grain in (grains or [by])]
+        stores = union_all([self.like_for_like_stores(grain, where).withColumn(LEVEL, F.lit(level).cast("bigint")) for level, grain in levels], allow_missing=True)
+        parts = []
+        if "lfl_stores" in comps:
+            if not set(by) <= {*DATE_ATTRS, *BRANCH_ATTRS}:
+                raise ValueError("like-for-like stores can be counted by period and store attributes only")
+            parts.append(stores.groupBy(LEVEL, *by).agg(F.count(F.lit(1)).alias("lfl_stores")))
+        if comps & {"lfl_net_incl", "lfl_ly_net_incl"}:
+            fine = list(dict.fromkeys([*by, "branch_code"]))
+            now = self._sales_agg(fine, where, {"net_incl"}).withColumnRenamed("net_incl", "lfl_net_incl")
+            before = self._ly_agg(fine, where).select(*fine, F.col("ly_net_incl").alias("lfl_ly_net_incl"))
+            both = union_all([now, before], allow_missing=True).withColumn("_store", F.col("branch_code"))
+            both = both.select(*by, "_store", "lfl_net_incl", "lfl_ly_net_incl")
+            # The store is part of every grain here and comes last, so it adds a zero bit to the level.
+            sums = rolled_up(both, [*by, "_store"], [[*grain, "_store"] for _, grain in levels]).withColumn(LEVEL, F.shiftright(LEVEL, 1))
+            keys = [LEVEL, "_store", *[c for c in by if c in DATE_ATTRS]]
+            stores = stores.select(*[F.col(c).alias(f"_of_{c}") for c in keys])
+            met = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+            kept = sums.join(stores, met, "left_semi")
+            parts.append(kept.groupBy(LEVEL, *by).agg(*[F.sum(c).alias(c) for c in ("lfl_net_incl", "lfl_ly_net_incl")]))
+        found = union_all(parts, allow_missing=True)
+        return found if grains is not None else found.drop(LEVEL)
+
+    def _void_agg(self, by: list[str], where: dict, grains: list[list[str]] | None = None) -> DataFrame:
         df = self._filtered(self._with_attrs(self.star.fact_voids, "txn_date", set(by) | set(where), "voids"), where)
-        return df.groupBy(*by).agg(F.sum("void_value_incl").alias("void_incl"))
+        return rolled_up(df.groupBy(*by).agg(F.sum("void_value_incl").alias("void_incl")), by, grains)
 
-    def _opex_agg(self, by: list[str], where: dict) -> DataFrame:
+    def _opex_agg(self, by: list[str], where: dict, grains: list[list[str]] | None = None) -> DataFrame:
         s = self.s
         acc = self.star.dim_account.select("account_code", "is_in_ebitda")
         fo = self.star.fact_opex.join(acc, "account_code", "left")
         df = self._filtered(self._with_attrs(fo, "month_start", set(by) | set(where), "opex"), where)
-        return df.groupBy(*by).agg(
+        sums = df.groupBy(*by).agg(
             F.sum(F.when(F.col("is_in_ebitda"), F.col("amount_excl"))).alias("opex"),
             F.sum(F.when(F.col("account_code") == s.labour_account, F.col("amount_excl"))).alias("labour"),
         )
+        return rolled_up(sums, by, grains)
 
-    def _budget_agg(self, by: list[str], where: dict) -> DataFrame:
+    def _budget_agg(self, by: list[str], where: dict, grains: list[list[str]] | None = None) -> DataFrame:
         s = self.s
         df = self._filtered(self._with_attrs(self.star.fact_budget, "month_start", set(by) | set(where), "budget"), where)
-        return df.groupBy(*by).agg(
+        sums = df.groupBy(*by).agg(
             F.sum(F.when(F.col("measure") == s.budget_sales_measure, F.col("budget_amount"))).alias("budget_sales"),
             F.sum(F.when(F.col("measure") == s.budget_gp_measure, F.col("budget_amount"))).alias("budget_gp"),
         )
+        return rolled_up(sums, by, grains)
 
     # ------------------------------------------------------------ evaluation
 
-    def components(self, comps: set[str], by: list[str], where: dict | None = None) -> DataFrame:
+    def components(self, comps: set[str], by: list[str], where: dict | None = None, grains: list[list[str]] | None = None) -> DataFrame:
         """Component sums at the grain, one row per grain value present in any contributing fact."""
         where = dict(where or {})
         parts = []
         if comps & set(SALES_COMPONENTS):
-            parts.append(self._sales_agg(by, where, comps & set(SALES_COMPONENTS)))
+            parts.append(self._sales_agg(by, where, comps & set(SALES_COMPONENTS), grains))
         if comps & set(LY_COMPONENTS):
-            parts.append(self._ly_agg(by, where))
+            parts.append(self._ly_agg(by, where, grains))
         if comps & set(VOID_COMPONENTS):
-            parts.append(self._void_agg(by, where))
+            parts.append(self._void_agg(by, where, grains))
         if comps & set(OPEX_COMPONENTS):
-            parts.append(self._opex_agg(by, where))
+            parts.append(self._opex_agg(by, where, grains))
         if comps & set(BUDGET_COMPONENTS):
-            parts.append(self._budget_agg(by, where))
+            parts.append(self._budget_agg(by, where, grains))
+        if comps & set(LFL_COMPONENTS):
+            parts.append(self._lfl_agg(by, where, comps, grains))
+        if "mix_total" in comps:
+            parts.append(self._mix_total(by, where))
         stacked = union_all(parts, allow_missing=True)
-        present = [c for c in stacked.columns if c not in by]
+        keys = by if grains is None else [LEVEL, *by]
+        present = [c for c in stacked.columns if c not in keys]
         # Each component comes from exactly one fact, so the sum only merges the stacked rows.
-        return stacked.groupBy(*by).agg(*[F.sum(c).alias(c) for c in present])
+        return stacked.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in present])
+
+    def evaluate(self, names: list[str], by: list[str], where: dict | None = None, grains: list[list[str]] | None = None) -> DataFrame:
+        """One row per grain value with one column per measure name.
 
-    def evaluate(self, names: list[str], by: list[str], where: dict | None = None) -> DataFrame:
-        """One row per grain value with one column per measure name."""
+        With `grains`, lists of columns of `by`, there is a row per value of
+        each of these grains instead; columns that a grain lacks are NULL, and
+        `LEVEL` tells such a row from one whose value is NULL.
+        """
         unknown = [n for n in names if n not in MEASURES]
         if unknown:
-            raise ValueError(f"unknown or unsupported measures here: {unknown}")
+            raise ValueError(f"unknown measures: {unknown}")
         comps: set[str] = set()
         for n in names:
             comps |= set(MEASURES[n][0])
-        mix = "mix_total" in comps
-        comps.discard("mix_total")
-        base = self.components(comps, by, where)
-        if mix:
-            base = base.join(self._mix_total(by, where), [c for c in by if c not in ITEM_ATTRS], "left") if any(
-                c not in ITEM_ATTRS for c in by
-            ) else base.join(self._mix_total(by, where), how="left")
+        if grains is not None and "mix_total" in comps:
+            raise ValueError("a share of sales needs a single grain")
+        base = self.components(comps, by, where, grains)
         c = {k: F.col(k) for k in base.columns}
-        return base.select(*by, *[MEASURES[n][1](c, self.s).alias(n) for n in names])
-
-    def _mix_total(self, by: list[str], where: dict | None) -> DataFrame:
-        """Sales over all items at the non-item grain, keeping only non-item filters."""
-        keep_by = [c for c in by if c not in ITEM_ATTRS]
-        keep_where = {k: v for k, v in (where or {}).items() if k not in ITEM_ATTRS}
-        total = self._sales_agg(keep_by, keep_where, {"net_incl"}).withColumnRenamed("net_incl", "mix_total")
-        return total
+        return base.select(*by, *([] if grains is None else [LEVEL]), *[MEASURES[n][1](c, self.s).alias(n) for n in names])
+
+    def _mix_total(self, by: list[str], where: dict) -> DataFrame:
+        """Beside each grain value, sales over all items of its other keys; filters on items don't count."""
+        items = {k: v for k, v in where.items() if k in ITEM_ATTRS}
+        fine = [*by, *(k for k in items if k not in by)]
+        sums = self._sales_agg(fine, {k: v for k, v in where.items() if k not in items}, {"net_incl"})
+        others = Window.partitionBy(*[c for c in by if c not in ITEM_ATTRS])
+        totals = sums.withColumn("mix_total", F.sum("net_incl").over(others))
+        return self._filtered(totals, items).groupBy(*by).agg(F.max("mix_total").alias("mix_total"))
 
     def like_for_like(self, where: dict | None = None) -> DataFrame:
         """LFL store count, sales, last-year sales and growth per fiscal year."""

@@ -8,6 +8,8 @@ also write layers below the session's shared checkpoint folder and stop with
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,7 @@ from storemart.operators.model import (
 )
 from storemart.plans import pipeline as pl
 from storemart.plans import reports as rp
-from storemart.sources.layers import exists, warehouse_for
+from storemart.sources.layers import exists, warehouse_for, work_root
 from storemart.sources.raw import Raw
 
 
@@ -70,6 +72,16 @@ def _measures(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Measur
     return Measures(_star(spark, source, s), s)
 
 
+def _measures_over_written_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Measures:
+    """Measures over till lines that are cleaned once and written, for reports that read them many times."""
+    staged = _staged(spark, source, s)
+    root = work_root(spark, "reports", uuid.uuid4().hex)
+    pl.write_layer({"stg_pos_lines": staged.pos_lines}, root)
+    lines = pl.read_layer(spark, root, ["stg_pos_lines"])["stg_pos_lines"]
+    items = st.stage_items(_raw(spark, source).item_master, st.latest_till_price(lines, s))
+    return Measures(lazy_star(replace(staged, pos_lines=lines, items=items), s), s)
+
+
 def _warehouse(spark: SparkSession, source: str) -> pl.Warehouse:
     return pl.Warehouse(warehouse_for(spark, source))
 
@@ -617,3 +629,13 @@ def branch_opex_by_month(spark: SparkSession, source: str, branch_code: str, fis
     """One store's operating and other ledger costs per account, by month, for a fiscal year (latest by default)."""
     star = _star(spark, source)
     return rp.branch_opex_by_month(star, branch_code, fiscal_year or latest_fiscal_year(star))
+
+
+def measures_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """All measures per region and for the chain, by fiscal quarter, by fiscal year and over all data."""
+    return rp.measures_scorecard(_measures_over_written_lines(spark, source))
+
+
+def month_end_pack(spark: SparkSession, source: str) -> DataFrame:
+    """Each store's and the group's month and fiscal year to date, against budget and last year."""
+    return rp.month_end_pack(_measures_over_written_lines(spark, source))

@@ -9,11 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from storemart.config import DEFAULT, Settings
 from storemart.functions import excl_vat, fiscal_year_label, fiscal_year_no, ratio
 from storemart.operators.frames import union_all
-from storemart.operators.measures import Measures
+from storemart.operators.measures import DATE_ATTRS, LEVEL, Measures
 from storemart.operators.model import Star
 
 
@@ -381,3 +382,57 @@ def branch_opex_by_month(star: Star, branch_code: str, fiscal_year: int, s: Sett
         .select("account_code", "account_name", "pl_group", *labels, "Total")
         .orderBy("account_code")
     )
+
+
+SCORECARD = {
+    "Sales": "sales", "Cost of Sales": "cost_of_sales", "Gross Profit": "gross_profit", "GP %": "gp_pct", "Opex": "opex", "Opex %": "opex_pct",
+    "EBITDA": "ebitda", "EBITDA %": "ebitda_pct", "Budget Sales": "budget_sales", "Budget GP": "budget_gp",
+    "Sales vs Budget %": "sales_vs_budget_pct", "GP vs Budget %": "gp_vs_budget_pct", "Sales LY": "sales_ly", "GP LY": "gp_ly",
+    "Sales Growth %": "growth_pct", "GP % LY": "gp_pct_ly", "LFL Stores": "lfl_stores", "LFL Sales": "lfl_sales", "LFL Sales LY": "lfl_sales_ly",
+    "LFL Growth %": "lfl_growth_pct", "Transactions": "transactions", "Average Ticket": "average_ticket", "Discount %": "discount_pct",
+    "Void Value": "void_value", "Void %": "void_pct", "Drink Attach %": "attach_pct", "Labour %": "labour_pct", "Units": "units",
+    "Avg Selling Price": "avg_selling_price", "Avg Unit Cost": "avg_unit_cost",
+}
+
+
+def measures_scorecard(m: Measures) -> DataFrame:
+    """Every measure per region and for the chain, by fiscal quarter, by fiscal year and over all data.
+
+    Columns of a wider total are NULL: the quarter for a year, both for all
+    data, the region for the chain. Each row is worked out from its own lines
+    and stores, so transactions, ratios and like-for-like stores need not add
+    up. Every region has a row in every period with sales. Stores missing
+    from the store dimension count for the chain only.
+    """
+    by = ["fiscal_year_no", "fiscal_quarter", "region"]
+    periods = [by[:2], by[:1], []]
+    grains = [period + area for period in periods for area in ([], by[2:])]
+    found = m.evaluate(list(SCORECARD), by, grains=grains)
+    traded = m.star.fact_sales.select(*[DATE_ATTRS[c](F.col("txn_date"), m.s).alias(c) for c in by[:2]]).distinct()
+    regions = m.star.dim_branch.filter("region is not null").agg(F.array_append(F.collect_set("region"), F.lit(None).cast("string")))
+    rows = traded.groupingSets(periods, *by[:2]).agg(F.grouping_id().alias("_period")).withColumn("_regions", regions.scalar())
+    rows = rows.select(*by[:2], F.explode("_regions").alias("region"), "_period")
+    rows = rows.withColumn("_row_level", F.col("_period") * 2 + F.col("region").isNull().cast("int")).drop("_period")
+    keyed = found.select(*[F.col(c).alias(f"_of_{c}") for c in by], LEVEL, *[F.col(f"`{name}`").alias(column) for name, column in SCORECARD.items()])
+    joined = rows.join(keyed, [F.col("_row_level") == F.col(LEVEL), *[F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by]], "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("transactions", "lfl_stores")}
+    return joined.select(F.col(by[0]).cast("int"), F.col(by[1]).cast("int"), by[2], *[counts.get(c, F.col(c)) for c in SCORECARD.values()])
+
+
+def month_end_pack(m: Measures) -> DataFrame:
+    """Sales, gross profit and EBITDA per store and for the group (no store code), by month and for the fiscal year to date.
+
+    The year to date adds up the months since the fiscal year began, whether
+    or not a store traded in all of them, and starts again with each year.
+    """
+    names = {
+        "Sales": "sales", "Gross Profit": "gross_profit", "EBITDA": "ebitda", "Budget Sales": "budget_sales", "Budget GP": "budget_gp",
+        "Sales LY": "sales_ly", "GP LY": "gp_ly",
+    }
+    by = ["branch_code", "month_start"]
+    monthly = m.evaluate(list(names), by, grains=[by, by[1:]])
+    so_far = Window.partitionBy(LEVEL, "branch_code", fiscal_year_no("month_start", m.s)).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(
+        *by, *[F.col(f"`{name}`").alias(column) for name, column in names.items()],
+        *[F.sum(F.col(f"`{name}`")).over(so_far).alias(f"ytd_{column}") for name, column in names.items()],
+    )
