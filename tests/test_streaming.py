@@ -59,3 +59,28 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, tmp_path):
     assert once == _batch_sales(spark, chain)
     twice = sorted(tuple(r) for r in incremental.merge_extract(spark, raw.filter(F.col("source_file") == "b"), root).select(*cols).collect())
     assert twice == once
+
+
+def test_a_batch_that_died_is_replayed_and_lost_lines_stop_the_stream(spark, tmp_path):
+    chain = write_fixture(spark, str(tmp_path / "chain"))
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    costs = stage_costs(spark.read.parquet(os.path.join(chain, "item_cost_history.parquet")))
+    # The first batch died while writing: its folder is there, without data.
+    os.makedirs(os.path.join(state, "lines", "batch_id=0"))
+    _write_extract(spark, [r for r in POS if r[-1] == "a"], os.path.join(inbox, "0000"))
+    pos_stream.start_pos_landing(spark, inbox, state, costs).awaitTermination()
+    _write_extract(spark, [r for r in POS if r[-1] == "b"], os.path.join(inbox, "0001"))
+    pos_stream.start_pos_landing(spark, inbox, state, costs).awaitTermination()
+    # The second batch was written, but not yet recorded as done when the stream stopped.
+    for name in ("1", ".1.crc"):
+        if os.path.exists(os.path.join(state, "_checkpoint", "commits", name)):
+            os.remove(os.path.join(state, "_checkpoint", "commits", name))
+    pos_stream.start_pos_landing(spark, inbox, state, costs).awaitTermination()
+    landed = pos_stream.landed_sales(spark, state, with_run=True)
+    assert sorted(tuple(r)[:9] for r in landed.collect()) == _batch_sales(spark, chain)
+    assert {r.txn_id: r.run for r in landed.collect()}["T1"] == 1
+    for name in os.listdir(os.path.join(state, "lines", "batch_id=0")):
+        os.remove(os.path.join(state, "lines", "batch_id=0", name))
+    _write_extract(spark, [r for r in POS if r[-1] == "a"], os.path.join(inbox, "0002"))
+    with pytest.raises(Exception, match="missing or incomplete"):
+        pos_stream.start_pos_landing(spark, inbox, state, costs).awaitTermination()
