@@ -55,13 +55,11 @@ class CheckFailed(RuntimeError):
 
 
 def key_surplus(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Rows beyond one per key value. A key with a NULL part is still a value;
-    a NULL single-column key also counts as a violation by itself."""
+    """Rows beyond one per key value. NULL is no value of a single-column key, so each such row
+    counts; in a key of several columns a NULL part is a value like any other."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    surplus = F.sum(F.col("n") - 1)
-    if len(keys) == 1:
-        surplus = surplus + F.sum(F.when(F.col(keys[0]).isNull(), F.col("n")).otherwise(0))
-    return per_key.agg(F.coalesce(surplus, F.lit(0)).cast("bigint").alias("violations"))
+    allowed = F.when(F.col(keys[0]).isNull(), 0).otherwise(1) if len(keys) == 1 else F.lit(1)
+    return per_key.agg(F.coalesce(F.sum(F.col("n") - allowed), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def unmatched(fact: DataFrame, col: str, dim: DataFrame, dim_col: str) -> DataFrame:
@@ -202,7 +200,7 @@ def trading_gaps(fact_sales: DataFrame, fact_opex: DataFrame, dim_branch: DataFr
 
 
 def budget_coverage_diff(fact_budget: DataFrame, dim_branch: DataFrame, first_month, last_month, s: Settings = DEFAULT) -> DataFrame:
-    """Store-months where the budget does not hold exactly both measures in exactly the open months."""
+    """Open store-months without exactly one row per budget measure (missing), and budget rows of other months (unexpected)."""
     expected = open_branch_months(dim_branch, first_month, last_month)
     shape = fact_budget.groupBy("branch_code", "month_start").agg(
         F.count(F.lit(1)).alias("n"),
@@ -211,10 +209,8 @@ def budget_coverage_diff(fact_budget: DataFrame, dim_branch: DataFrame, first_mo
     )
     complete = (F.col("n") == 2) & (F.col("n_sales") == 1) & (F.col("n_gp") == 1)
     keys = ["branch_code", "month_start"]
-    actual = shape.filter(complete).select(*keys)
-    partial = shape.filter(~complete).select(*keys)
-    missing = expected.join(shape.select(*keys), keys, "left_anti").withColumn("issue", F.lit("missing"))
-    unexpected = actual.join(expected, keys, "left_anti").unionByName(partial).withColumn("issue", F.lit("unexpected"))
+    missing = expected.join(shape.filter(complete), keys, "left_anti").withColumn("issue", F.lit("missing"))
+    unexpected = shape.select(*keys).join(expected, keys, "left_anti").withColumn("issue", F.lit("unexpected"))
     return missing.unionByName(unexpected)
 
 

@@ -165,8 +165,9 @@ class Staged:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-def stage_all(raw: Raw, s: Settings = DEFAULT) -> Staged:
-    pos = st.stage_pos_lines(raw.pos_lines, s)
+def stage_all(raw: Raw, s: Settings = DEFAULT, lines: DataFrame | None = None) -> Staged:
+    """Lazy staged layer; `lines` are the staged till lines if they are written already."""
+    pos = st.stage_pos_lines(raw.pos_lines, s) if lines is None else lines
     return Staged(
         pos_lines=pos,
         branches=st.stage_branches(raw.branches),

@@ -8,8 +8,7 @@ also write layers below the session's shared checkpoint folder and stop with
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import replace
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +33,11 @@ from storemart.operators.model import (
     fiscal_calendar,
     open_branch_months as months_open,
     sale_date_bounds,
+    stage_all,
 )
 from storemart.plans import pipeline as pl
 from storemart.plans import reports as rp
-from storemart.sources.layers import exists, warehouse_for, work_root
+from storemart.sources.layers import exists, make_current, new_run, warehouse_for, work_root
 from storemart.sources.raw import Raw
 
 
@@ -50,18 +50,8 @@ def staged_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Dat
     return st.stage_pos_lines(_raw(spark, source).pos_lines, s)
 
 
-def _staged(spark: SparkSession, source: str, s: Settings = DEFAULT):
-    raw = _raw(spark, source)
-    pos = staged_lines(spark, source, s)
-    return Staged(
-        pos_lines=pos,
-        branches=st.stage_branches(raw.branches),
-        items=st.stage_items(raw.item_master, st.latest_till_price(pos, s)),
-        item_costs=st.stage_costs(raw.item_cost_history, s),
-        accounts=st.stage_accounts(raw.gl_accounts, s),
-        ledger=st.stage_ledger(raw.gl_ledger),
-        budget=st.unpivot_budget(raw.budget_wide),
-    )
+def _staged(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Staged:
+    return stage_all(_raw(spark, source), s)
 
 
 def _star(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Star:
@@ -74,12 +64,10 @@ def _measures(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Measur
 
 def _measures_over_written_lines(spark: SparkSession, source: str, s: Settings = DEFAULT) -> Measures:
     """Measures over till lines that are cleaned once and written, for reports that read them many times."""
-    staged = _staged(spark, source, s)
-    root = work_root(spark, "reports", uuid.uuid4().hex)
-    pl.write_layer({"stg_pos_lines": staged.pos_lines}, root)
+    root = new_run(work_root(spark, "reports"))
+    pl.write_layer({"stg_pos_lines": staged_lines(spark, source, s)}, root)
     lines = pl.read_layer(spark, root, ["stg_pos_lines"])["stg_pos_lines"]
-    items = st.stage_items(_raw(spark, source).item_master, st.latest_till_price(lines, s))
-    return Measures(lazy_star(replace(staged, pos_lines=lines, items=items), s), s)
+    return Measures(lazy_star(stage_all(_raw(spark, source), s, lines), s), s)
 
 
 def _warehouse(spark: SparkSession, source: str) -> pl.Warehouse:
@@ -208,76 +196,76 @@ def open_branch_months(spark: SparkSession, source: str, first_month: date | Non
 # ---------------------------------------------------------------- star tables
 
 
-def _gate_and_write(spark: SparkSession, source: str, layer: str, name: str, df: DataFrame, gates: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Stop at the first failing gate, then write the table by full replacement and return the written copy."""
-    if gates:
-        results = ck.with_passed(ck.union_all([
-            g.select(F.lit(gate).alias("check_name"), F.col("violations").cast("bigint").alias("violations")) for gate, g in gates
-        ]))
-        pl.stop_at_first_failure(results, "check_name", f"{name} gate")
-    root = _warehouse(spark, source).layer(layer)
-    pl.write_layer({name: df}, root)
-    return pl.read_layer(spark, root, [name])[name]
+def _gate_and_write(
+    spark: SparkSession, source: str, layer: str, name: str, df: DataFrame, gates: Callable[[DataFrame], list[tuple[str, DataFrame]]] = lambda written: [],
+) -> DataFrame:
+    """Write the table to a new folder, stop at the first gate that fails on the written copy, then name the copy current."""
+    root = f"{_warehouse(spark, source).layer(layer)}_tables/{name}"
+    run = new_run(root)
+    pl.write_layer({name: df}, run)
+    written = pl.read_layer(spark, run, [name])[name]
+    results = [g.select(F.lit(gate).alias("check_name"), F.col("violations").cast("bigint").alias("violations")) for gate, g in gates(written)]
+    if results:
+        pl.stop_at_first_failure(ck.with_passed(ck.union_all(results)), "check_name", f"{name} gate")
+    make_current(spark, root, run)
+    return written
 
 
 def build_cost_intervals(spark: SparkSession, source: str) -> DataFrame:
     """Item cost history as validity intervals; writes the staged cost table."""
     costs = st.stage_costs(_raw(spark, source).item_cost_history)
-    return _gate_and_write(spark, source, "staged", "stg_item_costs", costs, [])
+    return _gate_and_write(spark, source, "staged", "stg_item_costs", costs)
 
 
 def build_dim_branch(spark: SparkSession, source: str) -> DataFrame:
     """Store dimension; stops on a repeated store code."""
     dim = dim_branch(st.stage_branches(_raw(spark, source).branches))
-    return _gate_and_write(spark, source, "star", "dim_branch", dim, [("repeated_branch_code", ck.key_surplus(dim, ("branch_code",)))])
+    return _gate_and_write(spark, source, "star", "dim_branch", dim, lambda written: [("repeated_branch_code", ck.key_surplus(written, ("branch_code",)))])
 
 
 def build_dim_account(spark: SparkSession, source: str) -> DataFrame:
     """Account dimension; stops on a repeated account code."""
     dim = dim_account(st.stage_accounts(_raw(spark, source).gl_accounts))
-    return _gate_and_write(spark, source, "star", "dim_account", dim, [("repeated_account_code", ck.key_surplus(dim, ("account_code",)))])
+    return _gate_and_write(spark, source, "star", "dim_account", dim, lambda written: [("repeated_account_code", ck.key_surplus(written, ("account_code",)))])
 
 
 def build_dim_item(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     """Item dimension resolved by the latest till price; stops unless item codes are unique."""
     raw = _raw(spark, source)
     dim = dim_item(st.stage_items(raw.item_master, st.latest_till_price(staged_lines(spark, source, s), s)))
-    return _gate_and_write(spark, source, "star", "dim_item", dim, [("repeated_item_code", ck.key_surplus(dim, ("item_code",)))])
+    return _gate_and_write(spark, source, "star", "dim_item", dim, lambda written: [("repeated_item_code", ck.key_surplus(written, ("item_code",)))])
 
 
 def build_dim_date(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     """Fiscal calendar over the trading span; stops on a repeated day."""
     dim = fiscal_calendar(sale_date_bounds(staged_lines(spark, source, s)), s)
-    return _gate_and_write(spark, source, "star", "dim_date", dim, [("repeated_date", ck.key_surplus(dim, ("date",)))])
+    return _gate_and_write(spark, source, "star", "dim_date", dim, lambda written: [("repeated_date", ck.key_surplus(written, ("date",)))])
 
 
 def build_fact_sales(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     """Sales fact; stops unless the cost lookup kept every line, found every cost and every date is in the calendar."""
-    raw = _raw(spark, source)
-    lines = st.sales_lines(staged_lines(spark, source, s), s)
-    facts = fact_sales(lines, st.stage_costs(raw.item_cost_history, s))
-    calendar = fiscal_calendar(sale_date_bounds(staged_lines(spark, source, s)), s)
-    kept_rows = ck.side_by_side(facts.agg(F.count(F.lit(1)).alias("a")), lines.agg(F.count(F.lit(1)).alias("b")))
-    gates = [
-        ("cost_join_rows", kept_rows.select(F.abs(F.col("a") - F.col("b")).alias("violations"))),
-        ("lines_without_cost", ck.count_where(facts, F.col("unit_cost_excl").isNull())),
-        ("sale_dates_outside_calendar", ck.unmatched(facts, "txn_date", calendar, "date")),
-    ]
-    return _gate_and_write(spark, source, "star", "fact_sales", facts, gates)
+    facts = fact_sales(st.sales_lines(staged_lines(spark, source, s), s), st.stage_costs(_raw(spark, source).item_cost_history, s))
+    return _gate_and_write(spark, source, "star", "fact_sales", facts, lambda written: [
+        # Staged lines have unique keys and a left join drops none, so a repeated key is a line that met two costs.
+        ("cost_join_rows", ck.key_surplus(written, ("txn_id", "line_no"))),
+        ("lines_without_cost", ck.count_where(written, F.col("unit_cost_excl").isNull())),
+        ("sale_dates_outside_calendar", ck.unmatched(written, "txn_date", fiscal_calendar(sale_date_bounds(written), s), "date")),
+    ])
 
 
 def build_fact_voids(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
     """Voids fact; writes fact_voids."""
     facts = fact_voids(st.void_lines(staged_lines(spark, source, s), s))
-    return _gate_and_write(spark, source, "star", "fact_voids", facts, [])
+    return _gate_and_write(spark, source, "star", "fact_voids", facts)
 
 
 def build_fact_opex(spark: SparkSession, source: str) -> DataFrame:
     """Operating-cost fact; stops unless its total equals the raw ledger total."""
     raw = _raw(spark, source)
     facts = fact_opex(st.stage_ledger(raw.gl_ledger))
-    total = ck.ledger_total_check(raw.gl_ledger, facts, fact_budget(st.unpivot_budget(raw.budget_wide)))
-    return _gate_and_write(spark, source, "star", "fact_opex", facts, [("opex_total_differs", total.select(F.col("total_off").alias("violations")))])
+    budget = fact_budget(st.unpivot_budget(raw.budget_wide))
+    return _gate_and_write(spark, source, "star", "fact_opex", facts, lambda written: [
+        ("opex_total_differs", ck.ledger_total_check(raw.gl_ledger, written, budget).select(F.col("total_off").alias("violations")))])
 
 
 def build_fact_budget(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:
@@ -285,12 +273,11 @@ def build_fact_budget(spark: SparkSession, source: str, s: Settings = DEFAULT) -
     raw = _raw(spark, source)
     facts = fact_budget(st.unpivot_budget(raw.budget_wide))
     first, last = pl.budget_month_range(raw.budget_wide)
-    coverage = ck.budget_coverage_diff(facts, st.stage_branches(raw.branches), first, last, s)
-    gates = [
-        ("budget_coverage", coverage.agg(F.count(F.lit(1)).alias("violations"))),
-        ("budget_nulls", ck.count_where(facts, F.col("month_start").isNull() | F.col("budget_amount").isNull())),
-    ]
-    return _gate_and_write(spark, source, "star", "fact_budget", facts, gates)
+    branches = st.stage_branches(raw.branches)
+    return _gate_and_write(spark, source, "star", "fact_budget", facts, lambda written: [
+        ("budget_coverage", ck.budget_coverage_diff(written, branches, first, last, s).agg(F.count(F.lit(1)).alias("violations"))),
+        ("budget_nulls", ck.count_where(written, F.col("month_start").isNull() | F.col("budget_amount").isNull())),
+    ])
 
 
 def build_star(spark: SparkSession, source: str, s: Settings = DEFAULT) -> DataFrame:

@@ -1,6 +1,6 @@
 """The end-to-end batch pipeline: land, stage, model, check, publish.
 
-Every layer is written by full replacement and read back, which cuts the
+Every layer is written to a run folder of its own and read back, which cuts the
 lineage between steps (a lost executor recomputes from the last written
 layer, not from the raw extracts) and lets each gate read small, typed
 tables. Gates stop the run by raising `CheckFailed`.
@@ -8,9 +8,8 @@ tables. Gates stop the run by raising `CheckFailed`.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from storemart.operators import checks as ck
 from storemart.operators import stage as st
 from storemart.operators.frames import union_all
 from storemart.operators.model import STAR_TABLES, Staged, Star, build_star, stage_all
-from storemart.sources.layers import exists, read_layer, write_layer
+from storemart.sources.layers import current_run, make_current, new_run, read_layer, write_layer
 from storemart.sources.raw import RAW_TABLES, Raw
 
 STAGED_TABLES = ("stg_pos_sales", "stg_pos_voids", "stg_branches", "stg_items", "stg_item_costs", "stg_accounts", "stg_ledger", "stg_budget")
@@ -99,14 +98,14 @@ def stop_at_first_failure(results: DataFrame, name_col: str, what: str) -> list:
 
 
 def stage_layer(spark: SparkSession, raw: Raw, wh: Warehouse, s: Settings = DEFAULT) -> Staged:
-    """Stage every extract, run the staging gate, write the staged layer and read it back."""
-    staged = stage_all(raw, s)
+    """Clean the till lines once, run the staging gate on the written copy, and name the staged layer current when it passes."""
+    run = new_run(wh.layer("staged"))
+    write_layer({"stg_pos_lines": st.stage_pos_lines(raw.pos_lines, s)}, run)
+    pos = read_layer(spark, run, ["stg_pos_lines"])["stg_pos_lines"]
+    staged = stage_all(raw, s, pos)
     first, last = budget_month_range(raw.budget_wide)
     gate = ck.staging_stop_checks(raw.pos_lines, staged, first, last, s)
     stop_at_first_failure(gate, "check_name", "staging gate")
-    root = wh.layer("staged")
-    write_layer({"stg_pos_lines": staged.pos_lines}, root)
-    pos = read_layer(spark, root, ["stg_pos_lines"])["stg_pos_lines"]
     write_layer({
         "stg_pos_sales": st.sales_lines(pos, s),
         "stg_pos_voids": st.void_lines(pos, s),
@@ -116,12 +115,13 @@ def stage_layer(spark: SparkSession, raw: Raw, wh: Warehouse, s: Settings = DEFA
         "stg_accounts": staged.accounts,
         "stg_ledger": staged.ledger,
         "stg_budget": staged.budget,
-    }, root)
-    return read_staged(spark, wh)
+    }, run)
+    make_current(spark, wh.layer("staged"), run)
+    return read_staged(spark, run)
 
 
-def read_staged(spark: SparkSession, wh: Warehouse) -> Staged:
-    t = read_layer(spark, wh.layer("staged"), ("stg_pos_lines", *STAGED_TABLES))
+def read_staged(spark: SparkSession, run: str) -> Staged:
+    t = read_layer(spark, run, ("stg_pos_lines", *STAGED_TABLES))
     return Staged(
         pos_lines=t["stg_pos_lines"], branches=t["stg_branches"], items=t["stg_items"], item_costs=t["stg_item_costs"],
         accounts=t["stg_accounts"], ledger=t["stg_ledger"], budget=t["stg_budget"],
@@ -132,12 +132,14 @@ def read_staged(spark: SparkSession, wh: Warehouse) -> Staged:
 
 
 def star_layer(spark: SparkSession, staged: Staged, raw: Raw, wh: Warehouse, s: Settings = DEFAULT) -> Star:
-    """Build the star, run the model gate, write all eight tables and read them back."""
-    star = build_star(staged, s)
+    """Write all eight tables, run the model gate on them, and name them current when it passes."""
+    run = new_run(wh.layer("star"))
+    write_layer(build_star(staged, s).tables(), run)
+    star = read_star(spark, run)
     gate = ck.model_stop_checks(star, st.sales_lines(staged.pos_lines, s), raw.gl_ledger, s)
     stop_at_first_failure(gate, "check_name", "model gate")
-    write_layer(star.tables(), wh.layer("star"))
-    return read_star(spark, wh.layer("star"))
+    make_current(spark, wh.layer("star"), run)
+    return star
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
@@ -154,16 +156,9 @@ def star_row_counts(star: Star) -> DataFrame:
 # ---------------------------------------------------------------- publishing
 
 
-def _current_pointer(target: str) -> str:
-    return f"{target.rstrip('/')}/_current"
-
-
 def published_run(spark: SparkSession, target: str) -> str | None:
     """Folder of the currently published run, or None when nothing was published."""
-    if not exists(spark, _current_pointer(target)):
-        return None
-    rows = spark.read.text(_current_pointer(target)).collect()
-    return rows[0]["value"] if rows else None
+    return current_run(spark, target)
 
 
 def read_published(spark: SparkSession, target: str) -> Star:
@@ -173,8 +168,12 @@ def read_published(spark: SparkSession, target: str) -> Star:
     return read_star(spark, run)
 
 
-def verify_export(built: Star, published: Star) -> DataFrame:
-    """Row counts per table plus Sales and GP at two decimals, built against published."""
+def verify_export(built: Star, published: Star, s: Settings = DEFAULT) -> DataFrame:
+    """Row counts per table plus Sales and GP at two decimals, built against published.
+
+    Amounts are exact decimal sums from which VAT is taken once, so that they
+    don't depend on the order of the lines.
+    """
     def count(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("decimal(38,2)").alias("v"))
 
@@ -184,11 +183,9 @@ def verify_export(built: Star, published: Star) -> DataFrame:
         a = count(published.tables()[name]).withColumnRenamed("v", "actual")
         parts.append(union_all([e, a], allow_missing=True).agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
                      .select(F.lit(name).alias("check_name"), "expected", "actual"))
-    for check, col in (("sales", "net_sales_excl"), ("gross_profit", "gross_profit")):
-        def total(df: DataFrame, alias: str) -> DataFrame:
-            return df.agg(F.round(F.sum(col).cast("decimal(38,6)"), 2).cast("decimal(38,2)").alias(alias))
-
-        e, a = total(built.fact_sales, "expected"), total(published.fact_sales, "actual")
+    net = F.sum("net_incl").cast("decimal(28,6)") / F.lit(1 + s.vat_rate)
+    for check, amount in (("sales", net), ("gross_profit", net - F.sum("cost_of_sales_excl"))):
+        e, a = (star.fact_sales.agg(F.round(amount, 2).cast("decimal(38,2)").alias(name)) for star, name in ((built, "expected"), (published, "actual")))
         parts.append(union_all([e, a], allow_missing=True).agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
                      .select(F.lit(check).alias("check_name"), "expected", "actual"))
     return union_all(parts).withColumn("ok", F.col("expected").eqNullSafe(F.col("actual")))
@@ -198,18 +195,18 @@ def publish_marts(spark: SparkSession, star: Star, final_checks: DataFrame, targ
     """Publish the eight star tables only when every final check passed.
 
     The tables go to a new run folder; only after they are written and read
-    back correctly does the `_current` pointer move to it. A failed check or
+    back correctly is it named current. A failed check or
     a failed verification leaves the previous run untouched and current.
     """
     ck.raise_on_failure(final_checks, "final checks", "check_name")
-    run_dir = f"{target.rstrip('/')}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_dir = new_run(target)
     write_layer(star.tables(), run_dir)
     published = read_star(spark, run_dir)
     verification = verify_export(star, published)
     rows = verification.collect()
     if not all(r["ok"] for r in rows):
         raise ck.CheckFailed("published copy differs from the built tables", rows)
-    spark.createDataFrame([(run_dir,)], "value string").coalesce(1).write.mode("overwrite").text(_current_pointer(target))
+    make_current(spark, target, run_dir)
     built = star_row_counts(star).withColumnRenamed("row_count", "built_rows")
     got = star_row_counts(published).withColumnRenamed("row_count", "published_rows")
     return built.join(got, "table_name").withColumn("matches", F.col("built_rows") == F.col("published_rows"))

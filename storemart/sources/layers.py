@@ -1,5 +1,9 @@
 """Layer storage: each layer is a folder of Parquet tables, replaced whole.
 
+A build writes its tables to a run folder of its own and names that run current
+only when its gates have passed. So a failed build leaves the last good tables
+as they were, and tables that someone still reads are never deleted.
+
 All output goes below the shared folder the cluster names in
 `spark.checkpoint.dir`, which every executor can reach.
 """
@@ -8,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +60,24 @@ def write_layer(tables: dict[str, DataFrame], root: str) -> None:
 
 def read_layer(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in names}
+
+
+def new_run(root: str) -> str:
+    """A folder for the tables of one build."""
+    return f"{root.rstrip('/')}/runs/{uuid.uuid4().hex}"
+
+
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last build that was completed, or None before the first."""
+    manifest = f"{root.rstrip('/')}/manifest"
+    if not exists(spark, manifest):
+        return None
+    newest = spark.read.schema("number long, run string").parquet(manifest).orderBy("number", ascending=False).first()
+    return newest["run"] if newest else None
+
+
+def make_current(spark: SparkSession, root: str, run: str) -> None:
+    """Name a finished build current by adding a row to the manifest; nothing is replaced."""
+    manifest = f"{root.rstrip('/')}/manifest"
+    number = spark.read.schema("number long, run string").parquet(manifest).count() if exists(spark, manifest) else 0
+    spark.createDataFrame([(number + 1, run)], "number long, run string").coalesce(1).write.mode("append").parquet(manifest)

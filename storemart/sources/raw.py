@@ -27,27 +27,36 @@ RAW_TABLES = (
 
 
 def read_extract(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One extract from a folder that holds `<name>.parquet`, or else CSV files whose names start with `<name>`."""
+    """One extract from a folder that holds `<name>.parquet`, or else CSV files whose names start with `<name>`.
+
+    Till lines may also be CSV files of any name in a folder `pos_lines`.
+    """
     path = f"{source.rstrip('/')}/{name}"
     if exists(spark, f"{path}.parquet"):
         return spark.read.parquet(f"{path}.parquet")
-    landed = land_csv(spark, f"{path}*.csv")
     # Only till lines arrive in several files, of which the earliest counts.
-    return landed if name == "pos_lines" else landed.drop("source_file")
+    if name == "pos_lines":
+        return land_csv(spark, path if exists(spark, path) else f"{path}*.csv")
+    return land_csv(spark, f"{path}*.csv", line_breaks=True).drop("source_file")
 
 
-def land_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def land_csv(spark: SparkSession, path: str, columns: list[str] | None = None, line_breaks: bool = False) -> DataFrame:
     """Read CSV extracts with a header, every column as untouched text.
 
     A malformed record fails the read, headers must agree across files, and
     leading or trailing spaces are kept, because they are data to be cleaned
-    later. `source_file` records the file each row came from.
+    later. An empty cell is NULL. Whatever columns a query reads, each record
+    is checked in full. Cells may hold line breaks only with `line_breaks`,
+    which reads each file in one task; it is meant for small tables.
+    `source_file` records the file each row came from.
     """
     reader = spark.read.options(
         header=True,
         mode="FAILFAST",
         enforceSchema=False,
         escape='"',
+        columnPruning=False,
+        multiLine=line_breaks,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
@@ -56,7 +65,7 @@ def land_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -
         df = reader.schema(schema).csv(path)
     else:
         df = reader.option("inferSchema", False).csv(path)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns], F.col("_metadata.file_name").alias("source_file"))
 
 
 @dataclass(frozen=True)
