@@ -35,6 +35,7 @@ from storemart.operators.model import (
     sale_date_bounds,
     stage_all,
 )
+from storemart.plans import analyses as an
 from storemart.plans import pipeline as pl
 from storemart.plans import reports as rp
 from storemart.sources.layers import exists, make_current, new_run, warehouse_for, work_root
@@ -626,3 +627,19 @@ def measures_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def month_end_pack(spark: SparkSession, source: str) -> DataFrame:
     """Each store's and the group's month and fiscal year to date, against budget and last year."""
     return rp.month_end_pack(_measures_over_written_lines(spark, source))
+
+
+def gross_profit_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's change in gross profit on last year, by volume, price, discount, cost and range."""
+    return an.gross_profit_bridge(_measures_over_written_lines(spark, source).star.fact_sales)
+
+
+def cost_rise_price_lag(spark: SparkSession, source: str, items: list[str] | None = None) -> DataFrame:
+    """How long each cost change went without a higher till price, and what it cost; all items by default."""
+    costs = st.stage_costs(_raw(spark, source).item_cost_history)
+    return an.cost_rise_price_lag(staged_lines(spark, source), costs, items)
+
+
+def items_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of menu items that share transactions, against what chance would give."""
+    return an.items_bought_together(staged_lines(spark, source))
