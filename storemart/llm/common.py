@@ -7,7 +7,10 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -53,6 +56,43 @@ def written(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds few texts and what it makes of them at a time."""
+    for batch in batches:
+        for begin in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(begin, rows)
+
+
+def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows that have an id, reduced to the greatest text of each id if any id is repeated."""
+    docs = docs.filter(F.col(id_column).isNotNull()).select(id_column, text_column)
+    if docs.groupBy(id_column).count().filter("count > 1").isEmpty():
+        return docs
+    return written(docs.groupBy(id_column).agg(F.max(text_column).alias(text_column)))
+
+
+class TokenSets:
+    """Sets of tokens as one run (`flat`), cut at `starts`, to compare one of them with many others at once."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        tokens, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.mark = np.zeros(len(tokens), bool)
+
+    def overlap(self, one: int, others: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+        """How many tokens of `one` are in each of the others; with `lengths`, among the first tokens of both only."""
+        lengths = self.sizes if lengths is None else lengths
+        own = self.flat[self.starts[one]:self.starts[one] + lengths[one]]
+        self.mark[own] = True
+        size = lengths[others]
+        ends = np.cumsum(size)
+        places = np.arange(size.sum()) + np.repeat(self.starts[others] - ends + size, size)
+        found = np.concatenate(([0], np.cumsum(self.mark[self.flat[places]])))
+        self.mark[own] = False
+        return found[ends] - found[ends - size]
+
+
 def remove_own_table(spark: SparkSession, path: str) -> None:
     """Delete an intermediate table that the caller wrote in this run and no longer reads."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

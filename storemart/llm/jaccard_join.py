@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import broadcast_if_small, new_path, remove_own_table, saved, ship_code, written
+from storemart.llm.common import TokenSets, broadcast_if_small, new_path, one_text_per_id, remove_own_table, saved, ship_code, small_batches, written
 from storemart.llm.components import components
 
 SHINGLE = 3
@@ -44,7 +44,7 @@ def spare(n: Column) -> Column:
 def describe(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per document: set size, a fingerprint of the set, and the set's first tokens in the order of their hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, marks, firsts = [], [], []
             for text in batch.column(1).to_pylist():
                 tokens = word_shingles(text)
@@ -83,7 +83,7 @@ def shared_tokens(docs: DataFrame, ids: DataFrame, id_column: str, text_column:
     from a table at `path`.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [word_shingles(text) for text in batch.column(1).to_pylist()]
             columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "tokens"])
@@ -115,16 +115,13 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
 
 
 class Group:
-    """The rows of a bucket and pair of blocks, by id: their tokens as one run (`flat`), cut at `starts`."""
+    """The rows of a bucket and pair of blocks, by id."""
 
     def __init__(self, rows: pd.DataFrame):
         self.rows = rows.sort_values("id")
         for name in ("id", "root", "block", "n", "matches", "place", "prefix"):
             setattr(self, name, self.rows[name].to_numpy())
-        tokens, self.flat = np.unique(np.concatenate(list(self.rows["tokens"])), return_inverse=True)
-        self.sizes = self.rows["tokens"].map(len).to_numpy()
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.mark = np.zeros(len(tokens), bool)
+        self.tokens = TokenSets(list(self.rows["tokens"]))
         self.split = rows["low"].iloc[0] != rows["high"].iloc[0]
 
     def apart(self, one: int, root: np.ndarray) -> np.ndarray:
@@ -136,24 +133,13 @@ class Group:
         least, most = np.minimum(self.n[one], self.n[others]), np.maximum(self.n[one], self.n[others])
         return others[100 * least >= PERCENT * most]
 
-    def overlap(self, one: int, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many of the first tokens of `one` are among the first tokens of each other row."""
-        own = self.flat[self.starts[one]:self.starts[one] + lengths[one]]
-        self.mark[own] = True
-        size = lengths[others]
-        ends = np.cumsum(size)
-        places = np.arange(size.sum()) + np.repeat(self.starts[others] - ends + size, size)
-        found = np.concatenate(([0], np.cumsum(self.mark[self.flat[places]])))
-        self.mark[own] = False
-        return found[ends] - found[ends - size]
-
     def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the others whose prefix shares enough tokens, and none before this bucket's: earlier ones have their own bucket."""
-        others = others[self.overlap(one, others, self.prefix) >= np.minimum(self.matches[one], self.matches[others])]
-        return others[self.overlap(one, others, self.place) == 0]
+        others = others[self.tokens.overlap(one, others, self.prefix) >= np.minimum(self.matches[one], self.matches[others])]
+        return others[self.tokens.overlap(one, others, self.place) == 0]
 
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
-        both = self.overlap(one, others, self.sizes)
+        both = self.tokens.overlap(one, others)
         return others[100 * both >= PERCENT * (self.n[one] + self.n[others] - both)]
 
 
@@ -232,14 +218,6 @@ def first_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     return with_overlap(tried, sets, F.col("common")).filter(100 * F.col("both") >= PERCENT * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
-def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows that have an id, reduced to the greatest text of each id if any id is repeated."""
-    docs = docs.filter(F.col(id_column).isNotNull()).select(id_column, text_column)
-    if docs.groupBy(id_column).count().filter("count > 1").isEmpty():
-        return docs
-    return written(docs.groupBy(id_column).agg(F.max(text_column).alias(text_column)))
-
-
 def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Class of similar documents for every document; two are linked at a Jaccard similarity of 0.9 or more.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import saved, ship_code
+from storemart.llm.common import saved, ship_code, small_batches
 
 #: Characters per n-gram: a 64-bit key holds four.
 ORDER = 4
@@ -30,7 +30,8 @@ BLOCK = 1_000_000
 UNKNOWN = "und"
 
 
-LETTERS = np.array([chr(i).isalpha() for i in range(0x32000)])
+#: Which characters are letters. There are none from 0x33000 on, so the last entry stands for all of those.
+LETTERS = np.array([chr(i).isalpha() for i in range(0x33000)])
 
 
 def characters(text: str) -> np.ndarray:
@@ -128,7 +129,7 @@ def count_grams(labelled: DataFrame, text_column: str = "text", language_column:
     """How often each n-gram occurs in each language's texts, over whole texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             for language, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 own = waiting.setdefault(language, [])
                 own.append(grams(characters(text)))
@@ -204,7 +205,7 @@ def identify_languages(docs: DataFrame, model: KneserNey | None, id_column: str
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 codes = characters(text or "")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import broadcast_if_small, saved, ship_code
+from storemart.llm.common import TokenSets, broadcast_if_small, one_text_per_id, saved, ship_code, small_batches
 from storemart.llm.components import components
 
 SHINGLE = 5
@@ -24,6 +24,8 @@ BANDS, ROWS = 28, 3
 BATCH, MISS = 28, 1e-7
 #: Members of one bucket that are compared in one task; larger buckets are compared block by block.
 BLOCK = 4096
+#: Shingles in such a task.
+BLOCK_SHINGLES = 2_000_000
 #: Pairs whose signatures are compared in one go.
 TOGETHER = 100_000
 
@@ -97,7 +99,7 @@ def _signatures(column: pa.Array) -> np.ndarray:
 def describe(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Per document: set size, a fingerprint of the set, band keys and the signature's low 16 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 members = shingles(text)
@@ -121,7 +123,7 @@ def describe(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def prune(pairs: DataFrame, described: DataFrame) -> DataFrame:
     """The candidate pairs (a, b) whose signatures leave a link possible."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             if batch.num_rows:
                 every = np.arange(batch.num_rows)
                 kept = plausible(_signatures(batch.column(2)), _signatures(batch.column(3)), every, every)
@@ -135,7 +137,7 @@ def prune(pairs: DataFrame, described: DataFrame) -> DataFrame:
 def verify(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The pairs that are links on their full shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, sets = [], {}
             for place, (a, b, left, right) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
                 for id_, text in ((a, left), (b, right)):
@@ -154,8 +156,8 @@ def verify(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str)
     return pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
-def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """All links needed to join what the plausible pairs (a, b) can join, with those already known.
+def connect(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Links needed to join what the plausible pairs (a, b) can join.
 
     Each document is verified against the smallest of its partners first.
     Most classes are then whole, and only pairs that are still in different
@@ -163,8 +165,7 @@ def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, id_colum
     """
     pairs = saved(pairs)
     tried = saved(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    first = verify(tried, docs, id_column, text_column)
-    links = saved(links.union(first) if links else first)
+    links = saved(verify(tried, docs, id_column, text_column))
     roots = components(links)
     apart = (
         pairs.join(tried, ["a", "b"], "left_anti")
@@ -174,10 +175,24 @@ def connect(pairs: DataFrame, links: DataFrame | None, docs: DataFrame, id_colum
     return saved(links.union(verify(apart, docs, id_column, text_column)))
 
 
-def _between_components(members: DataFrame) -> DataFrame:
-    """Plausible pairs from different components within each bucket, compared block by block.
+def merge_labels(label: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Labels under which the ends of all pairs agree; a label is the first place of its class."""
+    while (label[one] != label[two]).any():
+        low = np.minimum(label[one], label[two])
+        np.minimum.at(label, label[one], low)
+        np.minimum.at(label, label[two], low)
+        while (label[label] != label).any():
+            label = label[label]
+    return label
 
-    Many small buckets share one group of rows, so that a task compares the
+
+def neighbours_in_buckets(members: DataFrame) -> DataFrame:
+    """Documents that may have a link to another class, each beside one it hangs together with (a, b).
+
+    Signatures are compared within each bucket, block by block. The plausible
+    pairs aren't passed on: what hangs together by them is put under its first
+    document, so that there is one row per member of a bucket at most. Many
+    small buckets share one group of rows, so that a task compares the
     signatures of all their pairs together.
     """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -186,7 +201,8 @@ def _between_components(members: DataFrame) -> DataFrame:
         marks = _signatures(pa.array(group["signature"]))
         changes = np.flatnonzero((band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
         cuts = np.concatenate(([0], changes, [len(ids)]))
-        found, left, right, waiting = [], [], [], 0
+        label, paired = np.arange(len(ids)), np.zeros(len(ids), bool)
+        left, right, waiting = [], [], 0
         for place, end in enumerate(np.repeat(cuts[1:], np.diff(cuts)).tolist()):
             apart = roots[place + 1:end] != roots[place]
             if low[place] != high[place]:
@@ -198,24 +214,76 @@ def _between_components(members: DataFrame) -> DataFrame:
             if waiting > TOGETHER or place == len(ids) - 1:
                 one, two = np.concatenate(left), np.concatenate(right)
                 kept = plausible(marks, marks, one, two)
-                found.append(pd.DataFrame({"a": ids[one[kept]], "b": ids[two[kept]]}))
+                one, two = one[kept], two[kept]
+                paired[one] = paired[two] = True
+                label = merge_labels(label, one, two)
                 left, right, waiting = [], [], 0
-        return pd.concat(found).drop_duplicates()
-
-    blocks = F.ceil(F.col("n") / BLOCK)
-    sizes = saved(members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 <> r2"))
-    groups = (sizes.agg(F.sum(F.col("n") * blocks)).first()[0] or 0) // BLOCK + 1
-    dealt = (
-        members.join(sizes, "band")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int"))))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .withColumn("group", F.pmod(F.xxhash64("band", "low", "high"), F.lit(groups)))
-    )
+        return pd.DataFrame({"a": ids[label[paired]], "b": ids[paired]}).drop_duplicates()
+
+    dealt = into_blocks(members.withColumn("size", F.lit(0)), "band")
     return dealt.select("group", "band", "low", "high", "id", "root", "block", "signature").groupBy("group").applyInPandas(
         lambda group: compare(group), "a long, b long").distinct()
 
 
+def into_blocks(members: DataFrame, key: str) -> DataFrame:
+    """Deal the members of each key's groups into blocks, and every two blocks into a `group` of rows for one task.
+
+    `size` is what a member brings along, in shingles.
+    """
+    rows = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    sizes = members.groupBy(key).agg(F.count("*").alias("n"), F.sum("size").alias("_size"), F.ceil(rows).cast("int").alias("blocks"), F.min("root").alias("r1"), F.max("root").alias("r2"))
+    sizes = saved(sizes.filter("r1 <> r2").drop("r1", "r2"))
+    total = sizes.agg(F.sum(F.col("n") * F.col("blocks")), F.sum(F.col("_size") * F.col("blocks"))).first()
+    groups = max((total[0] or 0) // BLOCK, (total[1] or 0) // BLOCK_SHINGLES) + 1
+    return (
+        members.join(sizes.select(key, "blocks"), key)
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        .withColumn("group", F.pmod(F.xxhash64(key, "low", "high"), F.lit(groups)))
+    )
+
+
+def links_between_classes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the classes of each cluster as far as they are linked, one for each join.
+
+    Plausible pairs are verified on their full sets, unless a link already
+    joins the two, directly or through others.
+    """
+    found = []
+    for _, part in rows.groupby(["cluster", "low", "high"], sort=False):
+        part = part.sort_values("id")
+        ids, root, block = part["id"].to_numpy(), part["root"].to_numpy().copy(), part["block"].to_numpy()
+        marks, sets = _signatures(pa.array(part["signature"])), TokenSets([shingles(text) for text in part["text"]])
+        split = part["low"].iloc[0] != part["high"].iloc[0]
+        for one in range(len(ids) - 1):
+            apart = root[one + 1:] != root[one]
+            if split:
+                apart &= block[one + 1:] != block[one]
+            others = np.flatnonzero(apart) + one + 1
+            others = others[plausible(marks, marks, np.full(len(others), one), others)]
+            both = sets.overlap(one, others)
+            others = others[100 * both >= PERCENT * (sets.sizes[one] + sets.sizes[others] - both)]
+            joined, firsts = np.unique(root[others], return_index=True)
+            found += [(ids[one], ids[other]) for other in others[firsts]]
+            root[np.isin(root, joined)] = root[one]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def links_in_clusters(neighbours: DataFrame, roots: DataFrame, described: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The links still missing between classes. Each document's text is sent to its cluster of neighbours once."""
+    neighbours = saved(neighbours)
+    ids = saved(neighbours.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    clusters = components(neighbours).withColumnRenamed("root", "cluster")
+    members = ids.join(clusters, "id", "left").join(roots, "id", "left").join(described.select("id", "signature", F.col("n_shingles").alias("size")), "id")
+    members = saved(members.select("id", F.coalesce("cluster", "id").alias("cluster"), F.coalesce("root", "id").alias("root"), "signature", "size"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = texts.join(broadcast_if_small(ids, ids.count()), "id", "left_semi")
+    dealt = into_blocks(members, "cluster").join(texts, "id")
+    return dealt.select("group", "cluster", "low", "high", "id", "root", "block", "signature", "text").groupBy("group").applyInPandas(
+        links_between_classes, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Class of near-duplicates for every document.
 
@@ -225,15 +293,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     of its buckets, which joins most classes without listing all pairs. Then
     the members that are still in different classes are compared within each
     bucket. Signatures are compared batch by batch and pruned by their
-    posterior; what survives is verified on the full sets.
+    posterior; documents that hang together by what survives meet once more,
+    to be verified on their full sets. What is passed on grows with the
+    members of the buckets, not with their pairs.
 
     Returns the id column, `n_shingles`, `component_id` (the smallest id
     reachable over links, itself included) and `kept` (it is its own class
     id). Null texts and texts without words have no shingles and no links.
-    Ids must be integers; rows that repeat an id count as one document.
+    Ids must be integers; rows that repeat an id count as one document with
+    the greatest of their texts, and rows without an id are left out.
     """
     ship_code(docs.sparkSession)
-    described = saved(describe(docs, id_column, text_column).dropDuplicates(["id"]))
+    docs = one_text_per_id(docs, id_column, text_column)
+    described = saved(describe(docs, id_column, text_column))
     firsts = described.filter("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first"))
     unique = saved(described.join(firsts, (described["id"] == firsts["first"]) & (described["set_id"] == firsts["set_id"]), "left_semi").select("id", "bands", "signature"))
     buckets = unique.select("id", F.explode("bands").alias("band"))
@@ -241,12 +313,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = saved(buckets.join(shared, "band"))
     ends = members.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
     pairs = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = connect(prune(pairs, unique), None, docs, id_column, text_column)
+    links = connect(prune(pairs, unique), docs, id_column, text_column)
     roots = components(links)
     placed = members.select("band", "id").join(roots, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).filter("r1 <> r2").select("band")
-    rest = _between_components(saved(placed.join(mixed, "band", "left_semi").join(unique.select("id", "signature"), "id")))
-    roots = components(connect(rest, links, docs, id_column, text_column))
+    rest = neighbours_in_buckets(saved(placed.join(mixed, "band", "left_semi").join(unique.select("id", "signature"), "id")))
+    roots = components(links.union(links_in_clusters(rest, roots, described, docs, id_column, text_column)))
     joined = firsts.join(roots, firsts["first"] == roots["id"], "left").select("set_id", F.coalesce("root", "first").alias("component_id"))
     return described.select("id", "n_shingles", "set_id").join(joined, "set_id", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from storemart.llm import near_duplicates as near_duplicates_module
 from storemart.llm.near_duplicates import near_duplicates
 from storemart.llm.suffix_repeats import permuted_common_prefixes, remove_repeated_bytes, suffix_array
 from storemart.llm.word_repeats import remove_repeated_words
@@ -80,3 +81,29 @@ def test_near_duplicates_are_linked_through_others(spark):
                     root[a] = root[b] = min(root[a], root[b])
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in rows.items()} == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
     assert near_duplicates(documents(spark, [(1, "a")]).limit(0)).count() == 0
+
+
+def test_near_copies_that_no_first_copy_links(spark, monkeypatch):
+    """Made-up copies that differ from their base about as much as a link allows, in blocks of a few documents."""
+    rng = random.Random(6)
+    texts = {}
+    for group in range(3):
+        base = prose(150).split()
+        for _ in range(60):
+            words = list(base)
+            for _ in range(rng.randint(2, 6)):
+                words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+            texts[len(texts)] = " ".join(words)
+    sets = {i: {tuple(words[k:k + 5]) for k in range(len(words) - 4)} for i, words in ((i, text.split()) for i, text in texts.items())}
+    root = {i: i for i in sets}
+    for _ in range(5):
+        for a in sets:
+            for b in range(a):
+                if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    root = {i: min(root[a], root[b]) if r in (root[a], root[b]) else r for i, r in root.items()}
+    assert 3 < len(set(root.values())) < 170
+    docs = documents(spark, [*texts.items(), (None, texts[0]), (7, None)])
+    for block, size in ((4096, 2_000_000), (7, 900)):
+        monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
+        monkeypatch.setattr(near_duplicates_module, "BLOCK_SHINGLES", size)
+        assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == root
