@@ -23,6 +23,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows of a few bytes that may be sent whole to every executor.
 BROADCAST_ROWS = 1_000_000
 
+#: Whether a query's shuffle files go when it ends, instead of when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 _shipped: set[str] = set()
 
@@ -50,10 +53,19 @@ def new_path(spark: SparkSession) -> str:
 
 
 def written(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Like `saved`, but as compressed Parquet: for tables of many rows, a fraction of a checkpoint's size."""
-    path = path or new_path(df.sparkSession)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like `saved`, but as compressed Parquet: for tables of many rows, a fraction of a checkpoint's size.
+
+    Once the table is written, Spark deletes the shuffle files that led to it.
+    """
+    spark = df.sparkSession
+    path = path or new_path(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import ship_code, written
+from storemart.llm.common import new_path, remove_own_table, ship_code, written
 
 #: Units of a window.
 WINDOW = 50
@@ -38,13 +38,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def least_places(values: np.ndarray, width: int) -> np.ndarray:
-    """For each run of `width` values, the place of the least, leftmost on ties."""
-    best, size = np.arange(len(values)), 1
+def least_values(values: np.ndarray, width: int) -> np.ndarray:
+    """The least value of each run of `width` values."""
+    best, size = values, 1
     while size < width:
         step = min(size, width - size)
-        left, right = best[:-step], best[step:]
-        best, size = np.where(values[right] < values[left], right, left), size + step
+        best, size = np.minimum(best[:-step], best[step:]), size + step
     return best
 
 
@@ -62,63 +61,71 @@ def blocks(units: np.ndarray, sizes: np.ndarray, marks: np.ndarray, first: int,
 
     `marks` ranks the possible landmarks; a window sees those from `first`
     places after its start, `width` places wide. So no window of one text
-    sees what another text changed.
+    sees what another text changed. A landmark that returns within a window's
+    length would make longer blocks; these are cut after `width` windows.
     """
     windows = len(units) - WINDOW + 1
     text, limits = np.repeat(np.arange(len(sizes)), sizes)[:windows], np.cumsum(sizes)
-    places = least_places(marks[first:first + windows + width - 1], width) + first
+    landmarks = least_values(marks[first:first + windows + width - 1], width)
     inside = np.arange(windows) + WINDOW <= limits[text]
-    changes = (places[1:] != places[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+    changes = (landmarks[1:] != landmarks[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
     starts = np.flatnonzero(np.concatenate(([True], changes)))
     ends = np.append(starts[1:], windows)
     starts, ends = starts[inside[starts]], ends[inside[starts]]
+    pieces = -(-(ends - starts) // width)
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(starts, pieces) + piece * width
+    ends = np.minimum(starts + width, np.repeat(ends, pieces))
     text = text[starts]
-    return text, starts - (limits - sizes)[text], ends - starts, marks[places[starts]], prints(units, starts, ends + WINDOW - 1)
+    return text, starts - (limits - sizes)[text], ends - starts, landmarks[starts], prints(units, starts, ends + WINDOW - 1)
 
 
 def with_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
     """One row for each document (id, text, parts) that holds some of the blocks."""
-    parts = parts.groupBy("id").agg(F.collect_list(F.struct("landmark", "block", "start", "n")).alias("parts"))
+    parts = parts.groupBy("id").agg(F.collect_list(F.struct("landmark", "block", "last", "start", "n")).alias("parts"))
     return parts.join(docs.select("id", "text"), "id").select("id", "text", "parts")
 
 
 def compare_prints(parts: DataFrame, docs: DataFrame, units_of: Callable[[str | None], np.ndarray]) -> DataFrame:
-    """The smallest id for each window of the blocks, by the windows' fingerprints."""
+    """The smallest id for the windows of the blocks, by landmark and fingerprint: 128 bits for each window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for id_, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sizes = np.array([part["n"] for part in own])
-                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                block = np.repeat(np.array([part["block"] for part in own]), sizes)
-                begin = np.repeat(np.array([part["start"] for part in own]), sizes) + place
+                landmark, block, last, start, n = (np.array([part[name] for part in own]) for name in ("landmark", "block", "last", "start", "n"))
+                place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                begin = np.repeat(start, n) + place
                 window = prints(units_of(text), begin, begin + WINDOW)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block), pa.array(np.full(len(block), id_)), pa.array(place.astype(np.int32)), pa.array(window.view(np.int64))],
-                    names=["block", "id", "place", "window"])
+                columns = np.repeat(landmark, n), window.view(np.int64), np.repeat(block, n), np.repeat(last, n), np.full(len(place), id_), place.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["landmark", "window", "block", "last", "id", "place"])
 
-    windows = written(with_texts(parts, docs).mapInArrow(run, "block long, id long, place int, window long"))
-    firsts = windows.groupBy("window").agg(F.min("id").alias("first"))
-    return windows.join(firsts, "window").groupBy("block").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "first"))), lambda x: x["first"]).alias("firsts"))
+    windows = written(with_texts(parts, docs).mapInArrow(run, "landmark long, window long, block long, last long, id long, place int"))
+    firsts = windows.groupBy("landmark", "window").agg(F.min("id").alias("first"))
+    return windows.join(firsts, ["landmark", "window"]).filter("first < last").groupBy("block", "first").agg(
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("windows"))
 
 
 def repeated_windows(
     docs: DataFrame, units_of: Callable[[str | None], np.ndarray], marks_of: Callable[[np.ndarray], np.ndarray], first: int, width: int,
-    compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None, crowd: int = CROWD,
 ) -> DataFrame:
-    """For each document (id, text) with repeats, its repeated windows as (id, spans of start and firsts).
+    """For each document (id, text) with repeats, its repeated windows as (id, spans of start and windows).
 
-    `units_of` splits a text and `marks_of` ranks the landmarks of such
-    units; see `blocks` for `first` and `width`. All windows of a block that is the only one
+    `windows` has one bit for each window from `start` on. `units_of` splits a text and `marks_of` ranks the landmarks of such
+    units; see `blocks` for `first` and `width`, 63 at most. All windows of a block that is the only one
     around its landmark first start where the block does. Other blocks may
     share a part of their windows. `compare` takes those (landmark, block,
-    id of the first document, start, n) with the documents and returns
-    `firsts` for each block: the smallest id that holds each of its windows.
+    id of the first document, `last` of the last one, start, n) with the
+    documents and returns (block, first, windows): the smallest id that
+    holds each of its windows, if that is smaller than `last`.
     Fingerprints of windows do so without it, and for landmarks with more
-    than `CROWD` different blocks. A window is repeated where that id is
+    than `crowd` different blocks. A window is repeated where that id is
     smaller than the document's.
+
+    Each step is written and its shuffles are dropped, so the disk holds one
+    step at a time.
     """
-    ship_code(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_code(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,20 +148,22 @@ def repeated_windows(
 
     found = docs.select("id", "text").mapInArrow(run, BLOCKS)
     # Written first, so that the join reads both sides from plain shuffles and Spark can split a very common landmark.
-    shared = written(found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark"))
+    several = new_path(spark)
+    shared = written(found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark"), several)
     found = written(found.join(shared, "landmark"))
-    distinct = found.groupBy("landmark", "block").agg(F.min(F.struct("id", "start", "n")).alias("first")).select("landmark", "block", "first.*")
+    remove_own_table(spark, several)
+    distinct = found.groupBy("landmark", "block").agg(F.min(F.struct("id", "start", "n")).alias("first"), F.max("id").alias("last"))
+    distinct = written(distinct.select("landmark", "block", "last", "first.*"))
     distinct = written(distinct.join(distinct.groupBy("landmark").agg(F.count("*").alias("different")), "landmark"))
-    firsts = distinct.filter("different = 1").select("block", F.expr("array_repeat(id, n)").alias("firsts"))
+    firsts = distinct.filter("different = 1 and id < last").select("block", F.col("id").alias("first"), F.expr("shiftleft(1L, n) - 1").alias("windows"))
     if compare:
-        firsts = firsts.union(compare(distinct.filter(F.col("different").between(2, CROWD)), docs))
-    crowded = distinct.filter(F.col("different") > (CROWD if compare else 1))
-    firsts = firsts.union(compare_prints(crowded, docs, units_of))
-    return (
-        found.select("id", "start", "block").join(firsts, "block")
-        .withColumn("firsts", F.transform("firsts", lambda first: first < F.col("id")))
-        .filter(F.exists("firsts", lambda repeated: repeated))
-        .groupBy("id").agg(F.collect_list(F.struct("start", "firsts")).alias("spans"))
+        firsts = firsts.union(written(compare(distinct.filter(F.col("different").between(2, crowd)), docs)))
+    crowded = distinct.filter(F.col("different") > (crowd if compare else 1))
+    if not crowded.isEmpty():
+        firsts = firsts.union(written(compare_prints(crowded, docs, units_of)))
+    return written(
+        found.select("id", "start", "block").join(firsts, "block").filter("first < id")
+        .groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     )
 
 
@@ -162,9 +171,14 @@ def covered(length: int, spans: list[dict] | None) -> np.ndarray:
     """Which units of a text lie inside a repeated window."""
     change = np.zeros(length + 1, np.int64)
     for span in spans or ():
-        starts = np.flatnonzero(span["firsts"]) + span["start"]
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + WINDOW, -1)
+        windows = span["windows"]
+        while windows:
+            # The lowest run of set bits: neighbouring repeated windows.
+            low = (windows & -windows).bit_length() - 1
+            run = (~(windows >> low) & (windows >> low) + 1).bit_length() - 1
+            change[span["start"] + low] += 1
+            change[span["start"] + low + run + WINDOW - 1] -= 1
+            windows &= -1 << low + run
     return np.cumsum(change[:-1]) > 0
 
 

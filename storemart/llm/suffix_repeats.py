@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.repeats import WINDOW, covered, mixed, repeated_windows, with_texts, without_repeats
+from storemart.llm.repeats import CROWD, WINDOW, covered, mixed, repeated_windows, with_texts, without_repeats
 
 #: Bytes whose hash ranks a landmark.
 GRAM = 16
@@ -170,9 +170,10 @@ def compare_bytes(parts: DataFrame, docs: DataFrame) -> DataFrame:
             rows = []
             for id_, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = bytes_of(text)
-                rows += [(p["landmark"], p["block"], id_, data[p["start"]:p["start"] + p["n"] + WINDOW - 1]) for p in parts]
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 4, kinds, strict=True)], names=["landmark", "block", "id", "content"])
+                rows += [(p["landmark"], p["block"], p["last"], id_, data[p["start"]:p["start"] + p["n"] + WINDOW - 1]) for p in parts]
+            kinds = (*[pa.int64()] * 4, pa.binary())
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["landmark", "block", "last", "id", "content"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
@@ -183,21 +184,30 @@ def compare_bytes(parts: DataFrame, docs: DataFrame) -> DataFrame:
                     yield answered(waiting)
                     waiting, size = [], 0
                 waiting.append(row)
-                size += len(row[3])
+                size += len(row[4])
         if waiting:
             yield answered(waiting)
 
     def answered(rows: list[tuple]) -> pa.RecordBatch:
-        _, prints, ids, texts = zip(*rows, strict=True)
+        _, prints, lasts, ids, texts = zip(*rows, strict=True)
         firsts = first_holders(list(texts), np.array(ids))
-        return pa.RecordBatch.from_arrays([pa.array(prints), pa.array(firsts, pa.list_(pa.int64()))], names=["block", "firsts"])
-
-    cut = with_texts(parts, docs).mapInArrow(contents, "landmark long, block long, id long, content binary")
+        sizes = np.array([len(first) for first in firsts])
+        owner = np.repeat(np.arange(len(rows)), sizes)
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = np.concatenate(firsts)
+        wanted = first < np.array(lasts)[owner]
+        columns = np.array(prints)[owner[wanted]], first[wanted], np.int64(1) << place[wanted]
+        # One row for each run of windows with the same first holder.
+        heads = np.flatnonzero(np.concatenate(([True], (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])))[:len(columns[0])])
+        windows = np.bitwise_or.reduceat(columns[2], heads) if len(heads) else columns[2]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (columns[0][heads], columns[1][heads], windows)], names=["block", "first", "windows"])
+
+    cut = with_texts(parts, docs).mapInArrow(contents, "landmark long, block long, last long, id long, content binary")
     shards = cut.repartition("landmark").sortWithinPartitions("landmark")
-    return shards.mapInArrow(sort, "block long, firsts array<long>")
+    return shards.mapInArrow(sort, "block long, first long, windows long")
 
 
-def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", crowd: int = CROWD) -> DataFrame:
     """Remove each byte inside a 50-byte string that also starts in a document with a smaller id.
 
     Texts are read as UTF-8 and matches never cross documents. Strings are
@@ -205,7 +215,9 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     `n_bytes`, `n_removed`, `n_spans` (maximal removed runs), `kept` (the
     other bytes) and `kept_sha256`. A null text is an empty one. Ids must be
     unique integers; rows that repeat one are judged as its copies, so none
-    is removed for another. Other columns are ignored.
+    is removed for another. Other columns are ignored. Landmarks with more
+    than `crowd` different surroundings are compared by fingerprints instead
+    of one suffix array, with the same result.
     """
     def rest(text: str | None, spans: list | None) -> tuple:
         data = byte_units(text)
@@ -215,6 +227,6 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
         return len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_windows(rows, byte_units, rank_grams, 0, WINDOW - GRAM + 1, compare_bytes)
+    spans = repeated_windows(rows, byte_units, rank_grams, 0, WINDOW - GRAM + 1, compare_bytes, crowd)
     schema = "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return without_repeats(rows, spans, rest, schema).withColumnRenamed("id", id_column)
