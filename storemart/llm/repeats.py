@@ -26,7 +26,7 @@ CROWD = 10_000
 WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 
 #: Units of several texts that are cut in one go; a longer text is cut alone.
-TOGETHER = 1_000_000
+TOGETHER = 250_000
 
 BLOCKS = "id long, start int, n int, landmark long, block long"
 

@@ -163,6 +163,36 @@ def first_holders(contents: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     return [first[s:s + n - WINDOW + 1] for s, n in zip(starts[:-1].tolist(), sizes.tolist(), strict=True)]
 
 
+def may_share_windows(contents: list[bytes], landmarks: np.ndarray) -> np.ndarray:
+    """Which contents can hold a 50-byte window of another one with the same landmark.
+
+    Such a window has 34 bytes beside the landmark, so the two contents agree
+    on 16 bytes at least before or after it.
+    """
+    sizes = np.array([len(content) for content in contents])
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(contents)), sizes)
+    ranks = rank_grams(np.frombuffer(b"".join(contents), np.uint8))
+    places = np.flatnonzero(ranks == landmarks.view(np.uint64)[owner[:len(ranks)]])
+    keys, owners = [], []
+    for side, step in enumerate((-GRAM, GRAM)):
+        inside = (places + step >= (ends - sizes)[owner[places]]) & (places + step + GRAM <= ends[owner[places]])
+        own = places[inside]
+        keys.append(mixed(mixed(ranks[own] + np.uint64(side)) * np.uint64(31) + ranks[own + step]))
+        owners.append(owner[own])
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    met = (keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1])
+    possible = np.zeros(len(contents), bool)
+    # Equal keys lie together; all their owners count if any two differ.
+    groups = np.concatenate(([0], np.cumsum(keys[1:] != keys[:-1])))[:len(keys)]
+    shared = np.zeros(len(keys), bool)
+    shared[groups[1:][met]] = True
+    possible[owners[shared[groups]]] = True
+    return possible
+
+
 def compare_bytes(parts: DataFrame, docs: DataFrame) -> DataFrame:
     """The smallest id for each window of the blocks, from suffix arrays over shards that share landmarks."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +219,13 @@ def compare_bytes(parts: DataFrame, docs: DataFrame) -> DataFrame:
             yield answered(waiting)
 
     def answered(rows: list[tuple]) -> pa.RecordBatch:
-        _, prints, lasts, ids, texts = zip(*rows, strict=True)
-        firsts = first_holders(list(texts), np.array(ids))
+        landmarks, prints, lasts, ids, texts = zip(*rows, strict=True)
+        firsts = [np.full(len(text) - WINDOW + 1, id_) for text, id_ in zip(texts, ids, strict=True)]
+        compared = np.flatnonzero(may_share_windows(list(texts), np.array(landmarks))).tolist()
+        if compared:
+            found = first_holders([texts[i] for i in compared], np.array(ids)[compared])
+            for i, first in zip(compared, found, strict=True):
+                firsts[i] = first
         sizes = np.array([len(first) for first in firsts])
         owner = np.repeat(np.arange(len(rows)), sizes)
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

@@ -49,9 +49,20 @@ def test_repeated_byte_strings_go_from_later_documents(spark):
     docs = documents(spark, list(TEXTS.items()))
     got = {r.doc_id: list(r.kept) for r in remove_repeated_bytes(docs).collect()}
     assert got == by_hand({i: list((text or "").encode()) for i, text in TEXTS.items()})
+    crowded = {r.doc_id: list(r.kept) for r in remove_repeated_bytes(docs, crowd=1).collect()}
+    assert crowded == got
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
 
 
+def test_byte_strings_that_overlap_in_part(spark):
+    source = prose(60)
+    cuts = [(_random.randrange(200), _random.randrange(40, 90)) for _ in range(60)]
+    texts = {i: f"{prose(2)}{source[start:start + n]}{prose(2)}" for i, (start, n) in enumerate(cuts)}
+    texts |= {100: "ab" * 70, 101: "xy" + "ab" * 40 + "yx", 102: "a" * 300, 103: "b" + "a" * 51}
+    got = {r.doc_id: list(r.kept) for r in remove_repeated_bytes(documents(spark, list(texts.items()))).collect()}
+    assert got == by_hand({i: list(text.encode()) for i, text in texts.items()})
+
+
 @pytest.mark.parametrize("letters", [1, 2, 5])
 def test_suffix_array_and_common_prefixes(letters):
     for _ in range(200):
