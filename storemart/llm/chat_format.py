@@ -36,7 +36,7 @@ def _visited(piece: Column, kind: Column, ref: Column, tokens: Column) -> Column
 
 def visit_text(part: Column) -> Column:
     nothing = F.lit(None).cast("string")
-    return _visited(escape(F.coalesce(part["text"], F.lit(""))), nothing, nothing, F.lit(0))
+    return _visited(F.coalesce(part["text"], F.lit("")), nothing, nothing, F.lit(0))
 
 
 def visit_attachment(kind: str, expansion: int) -> Callable[[Column], Column]:
@@ -60,6 +60,19 @@ def flatten_parts(parts: Column, visit: Mapping[str, Callable[[Column], Column]]
     return F.transform(F.coalesce(parts, F.array().cast(PARTS)), dispatch)
 
 
+def joined_pieces(visited: Column) -> Column:
+    """The content of a turn: neighbouring texts are escaped as one, so no control string can be put together from parts."""
+    def add(state: Column, part: Column) -> Column:
+        attached = part["kind"].isNotNull()
+        return F.struct(
+            F.when(attached, F.concat(state["done"], escape(state["open"]), part["piece"])).otherwise(state["done"]).alias("done"),
+            F.when(attached, F.lit("")).otherwise(F.concat(state["open"], part["piece"])).alias("open"),
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(visited, start, add, lambda state: F.concat(state["done"], escape(state["open"])))
+
+
 def text_parts(text: Column) -> Column:
     """A plain text turn as its single content part."""
     nothing = F.lit(None)
@@ -89,7 +102,7 @@ def format_chats(
         F.col(id_column), F.col(turn_column).isNull().alias("late"), F.col(turn_column).alias("turn"), role.alias("role"),
         flatten_parts(F.col(parts_column), visitors()).alias("visited"),
     ).select(id_column, F.struct(
-        "late", "turn", "role", F.array_join("visited.piece", "").alias("content"),
+        "late", "turn", "role", joined_pieces(F.col("visited")).alias("content"),
         F.filter("visited", lambda part: part["kind"].isNotNull()).alias("attached"),
     ).alias("turn"))
 
