@@ -153,8 +153,10 @@ def repeated_windows(
     found = written(found.join(shared, "landmark"))
     remove_own_table(spark, several)
     distinct = found.groupBy("landmark", "block").agg(F.min(F.struct("id", "start", "n")).alias("first"), F.max("id").alias("last"))
-    distinct = written(distinct.select("landmark", "block", "last", "first.*"))
+    uncounted = new_path(spark)
+    distinct = written(distinct.select("landmark", "block", "last", "first.*"), uncounted)
     distinct = written(distinct.join(distinct.groupBy("landmark").agg(F.count("*").alias("different")), "landmark"))
+    remove_own_table(spark, uncounted)
     firsts = distinct.filter("different = 1 and id < last").select("block", F.col("id").alias("first"), F.expr("shiftleft(1L, n) - 1").alias("windows"))
     if compare:
         firsts = firsts.union(written(compare(distinct.filter(F.col("different").between(2, crowd)), docs)))
