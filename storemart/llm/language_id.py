@@ -18,15 +18,15 @@ ORDER = 4
 #: N-grams kept per language, the most frequent first; they bound the model that is sent to every task.
 GRAMS = 250_000
 
-#: Different texts of each language used at most to learn which cross-entropies are usual in it.
-CALIBRATION_TEXTS = 20_000
-
 #: Nats added to the rejection limit of a text of one character; it falls with the root of the length.
 ALLOWANCE = 4.0
 
 #: Characters scored at once.
 BLOCK = 1_000_000
 
+#: N-grams that a task gathers, over all languages, before it counts those of the language with the most.
+GATHERED = 4_000_000
+
 UNKNOWN = "und"
 
 
@@ -129,16 +129,18 @@ def count_grams(labelled: DataFrame, text_column: str = "text", language_column:
     """How often each n-gram occurs in each language's texts, over whole texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
+        sizes: dict[str, int] = {}
         for batch in small_batches(batches):
             for language, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                own = waiting.setdefault(language, [])
-                own.append(grams(characters(text)))
-                if sum(map(len, own[-64:])) > BLOCK or len(own) >= 4096:
-                    yield counted(language, own)
-                    own.clear()
+                own = grams(characters(text))
+                waiting.setdefault(language, []).append(own)
+                sizes[language] = sizes.get(language, 0) + len(own)
+                if sum(sizes.values()) > GATHERED:
+                    most = max(sizes, key=sizes.get)
+                    del sizes[most]
+                    yield counted(most, waiting.pop(most))
         for language, own in waiting.items():
-            if own:
-                yield counted(language, own)
+            yield counted(language, own)
 
     def counted(language: str, own: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(own), return_counts=True)
@@ -149,30 +151,12 @@ def count_grams(labelled: DataFrame, text_column: str = "text", language_column:
     return texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def calibration_texts(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """Texts (`text`, `lang`) that show what is usual in each language: all of a small one, a share of a large one.
-
-    A language's texts are dealt into parts by hash, and the part that holds
-    the smallest hash is taken, so that no language is left without any.
-    Texts without a letter show nothing and don't count.
-    """
-    texts = (
-        labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-        .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_hash", F.xxhash64("text"))
-    )
-    parts = texts.select("lang", "_hash").distinct().groupBy("lang").agg(
-        F.ceil(F.count("*") / CALIBRATION_TEXTS).alias("_parts"), F.min("_hash").alias("_least")
-    )
-    taken = F.pmod("_hash", "_parts") == F.pmod("_least", "_parts")
-    return texts.join(F.broadcast(parts), "lang").filter(taken).select("text", "lang")
-
-
 def learn_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", max_grams: int = GRAMS) -> KneserNey | None:
     """Models of all languages of the labelled texts, or None without any.
 
     Counts cover all labelled texts. Each language keeps its `max_grams` most
     frequent n-grams, which bounds what the driver gathers and sends. The
-    rejection is calibrated for each language on its own texts.
+    rejection is calibrated for each language on all of its own texts.
     """
     counts = saved(count_grams(labelled, text_column, language_column))
     tables = {}
@@ -183,7 +167,8 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
     if not tables:
         return None
     model = KneserNey.fit(tables)
-    usual = identify_languages(calibration_texts(labelled, text_column, language_column), model, "lang", "text")
+    texts = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
+    usual = identify_languages(texts, model, "lang", "text")
     quantiles = usual.filter("entropy is not null").groupBy("lang").agg(F.percentile_approx("entropy", 0.999).alias("limit"))
     model.limits = {row.lang: row.limit for row in quantiles.collect()}
     return model

@@ -3,7 +3,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from storemart.llm import language_id
 from storemart.llm.chat_format import PARTS, escape, format_chats, formatted_text, learned_text, read_turns, unescape
 from storemart.llm.language_id import identify_languages, learn_languages
 from storemart.llm.token_counts import count_tokens
@@ -72,11 +71,20 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
 
 
-def test_a_rare_language_has_a_limit_too(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "CALIBRATION_TEXTS", 4)
+def test_a_rare_language_has_a_limit_too(spark):
     english = "the cat sat on the mat and then the other cat went home with the hat "
     labelled = documents(spark, [(i, english * (i % 50 + 1), "en", "s") for i in range(400)] + [(400, "kissa istuu matolla", "fi", "s"), (401, "12 !!", "xx", "s")])
     model = learn_languages(labelled)
     assert set(model.limits) == {"en", "fi"}
     unlike = identify_languages(documents(spark, [(1, "жщ фъю эыж шщц юэя " * 9), (2, "kissa istuu matolla"), (3, english)]), model)
     assert {r.doc_id: r.rejected for r in unlike.collect()} == {1: True, 2: False, 3: False}
+
+
+def test_limits_come_from_all_labelled_texts(spark):
+    usual = F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijk     ")
+    # One text in 500 is a letter unlike the others, which is too many to be above the limit.
+    text = F.when(F.col("id") % 500 == 0, "x").otherwise(usual)
+    labelled = spark.range(0, 30_000, 1, 4).select(text.alias("text"), F.lit("en").alias("lang"))
+    model = learn_languages(labelled)
+    highest = identify_languages(labelled, model, "lang").agg(F.max("entropy")).first()[0]
+    assert model.limits["en"] == highest
