@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.common import new_path, remove_own_table, ship_code, written
+from storemart.llm.common import new_path, remove_own_table, ship_code, small_batches, written
 
 #: Units of a window.
 WINDOW = 50
@@ -56,15 +57,17 @@ def prints(units: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mixed((sums[ends] - sums[begins]) * np.cumprod(weights)[begins] + (ends - begins).astype(np.uint64))
 
 
-def blocks(units: np.ndarray, sizes: np.ndarray, marks: np.ndarray, first: int, width: int) -> tuple[np.ndarray, ...]:
-    """The blocks of several texts, laid end to end, as arrays: text, start in it, windows, landmark, fingerprint.
+def blocks(sizes: np.ndarray, marks: np.ndarray, first: int, width: int) -> tuple[np.ndarray, ...]:
+    """The blocks of several texts, laid end to end, as arrays: text, start, end, landmark.
+
+    A block's windows start from its start on and before its end.
 
     `marks` ranks the possible landmarks; a window sees those from `first`
     places after its start, `width` places wide. So no window of one text
     sees what another text changed. A landmark that returns within a window's
     length would make longer blocks; these are cut after `width` windows.
     """
-    windows = len(units) - WINDOW + 1
+    windows = sizes.sum() - WINDOW + 1
     text, limits = np.repeat(np.arange(len(sizes)), sizes)[:windows], np.cumsum(sizes)
     landmarks = least_values(marks[first:first + windows + width - 1], width)
     inside = np.arange(windows) + WINDOW <= limits[text]
@@ -73,11 +76,22 @@ def blocks(units: np.ndarray, sizes: np.ndarray, marks: np.ndarray, first: int,
     ends = np.append(starts[1:], windows)
     starts, ends = starts[inside[starts]], ends[inside[starts]]
     pieces = -(-(ends - starts) // width)
-    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    piece = counting_up(pieces)
     starts = np.repeat(starts, pieces) + piece * width
     ends = np.minimum(starts + width, np.repeat(ends, pieces))
-    text = text[starts]
-    return text, starts - (limits - sizes)[text], ends - starts, landmarks[starts], prints(units, starts, ends + WINDOW - 1)
+    return text[starts], starts, ends, landmarks[starts]
+
+
+def struct_fields(column: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """A column of lists of structs as the length of each list and, for all lists end to end, one array per field."""
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    items = column.flatten()
+    return lengths, {field.name: values.to_numpy(zero_copy_only=False) for field, values in zip(items.type, items.flatten(), strict=True)}
+
+
+def counting_up(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, from the start again for each size."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def with_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -89,12 +103,14 @@ def with_texts(parts: DataFrame, docs: DataFrame) -> DataFrame:
 def compare_prints(parts: DataFrame, docs: DataFrame, units_of: Callable[[str | None], np.ndarray]) -> DataFrame:
     """The smallest id for the windows of the blocks, by landmark and fingerprint: 128 bits for each window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for id_, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                landmark, block, last, start, n = (np.array([part[name] for part in own]) for name in ("landmark", "block", "last", "start", "n"))
-                place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                begin = np.repeat(start, n) + place
-                window = prints(units_of(text), begin, begin + WINDOW)
+        for batch in small_batches(batches):
+            lengths, parts = struct_fields(batch.column(2))
+            ends = np.cumsum(lengths)
+            for id_, text, begin, end in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends - lengths, ends, strict=True):
+                landmark, block, last, start, n = (parts[name][begin:end] for name in ("landmark", "block", "last", "start", "n"))
+                place = counting_up(n)
+                begins = np.repeat(start, n) + place
+                window = prints(units_of(text), begins, begins + WINDOW)
                 columns = np.repeat(landmark, n), window.view(np.int64), np.repeat(block, n), np.repeat(last, n), np.full(len(place), id_), place.astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["landmark", "window", "block", "last", "id", "place"])
 
@@ -127,9 +143,10 @@ def repeated_windows(
     spark = docs.sparkSession
     ship_code(spark)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, waiting, size = [], [], 0
+    def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
+        """Ids, sizes, units and blocks of several texts at a time."""
+        ids, waiting, size = [], [], 0
+        for batch in small_batches(batches):
             for id_, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids.append(id_)
                 waiting.append(units_of(text))
@@ -137,19 +154,29 @@ def repeated_windows(
                 if size >= TOGETHER:
                     yield cut(ids, waiting)
                     ids, waiting, size = [], [], 0
-            if size >= WINDOW:
-                yield cut(ids, waiting)
+        if size >= WINDOW:
+            yield cut(ids, waiting)
 
-    def cut(ids: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
-        units = np.concatenate(texts)
-        text, start, n, landmark, block = blocks(units, np.array([len(own) for own in texts]), marks_of(units), first, width)
-        columns = np.array(ids)[text], start.astype(np.int32), n.astype(np.int32), landmark.view(np.int64), block.view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["id", "start", "n", "landmark", "block"])
+    def cut(ids: list[int], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        units, sizes = np.concatenate(texts), np.array([len(own) for own in texts])
+        return np.array(ids), sizes, units, blocks(sizes, marks_of(units), first, width)
 
+    def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, _, _, (text, _, _, landmark) in cuts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[text]), pa.array(landmark.view(np.int64))], names=["id", "landmark"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sizes, units, (text, start, end, landmark) in cuts(batches):
+            inside = start - (np.cumsum(sizes) - sizes)[text]
+            block = prints(units, start, end + WINDOW - 1)
+            columns = ids[text], inside.astype(np.int32), (end - start).astype(np.int32), landmark.view(np.int64), block.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["id", "start", "n", "landmark", "block"])
+
+    holders = docs.select("id", "text").mapInArrow(landmarks, "id long, landmark long")
     found = docs.select("id", "text").mapInArrow(run, BLOCKS)
     # Written first, so that the join reads both sides from plain shuffles and Spark can split a very common landmark.
     several = new_path(spark)
-    shared = written(found.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark"), several)
+    shared = written(holders.groupBy("landmark").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("landmark"), several)
     found = written(found.join(shared, "landmark"))
     remove_own_table(spark, several)
     distinct = found.groupBy("landmark", "block").agg(F.min(F.struct("id", "start", "n")).alias("first"), F.max("id").alias("last"))
@@ -169,27 +196,31 @@ def repeated_windows(
     )
 
 
-def covered(length: int, spans: list[dict] | None) -> np.ndarray:
-    """Which units of a text lie inside a repeated window."""
-    change = np.zeros(length + 1, np.int64)
-    for span in spans or ():
-        windows = span["windows"]
-        while windows:
-            # The lowest run of set bits: neighbouring repeated windows.
-            low = (windows & -windows).bit_length() - 1
-            run = (~(windows >> low) & (windows >> low) + 1).bit_length() - 1
-            change[span["start"] + low] += 1
-            change[span["start"] + low + run + WINDOW - 1] -= 1
-            windows &= -1 << low + run
-    return np.cumsum(change[:-1]) > 0
+def covered(length: int, begins: np.ndarray) -> np.ndarray:
+    """Which units of a text lie inside a repeated window; `begins` are the places where those start."""
+    change = np.zeros(length + WINDOW + 1, np.int32)
+    change[begins] = 1
+    change[WINDOW:] -= change[:-WINDOW].copy()
+    return np.cumsum(change[:length]) > 0
+
+
+def window_starts(column: pa.ListArray) -> list[np.ndarray]:
+    """For each list of spans, where its repeated windows start."""
+    lengths, spans = struct_fields(column)
+    windows = np.ascontiguousarray(spans["windows"], "<i8")
+    span, place = np.nonzero(np.unpackbits(windows.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    ends = np.searchsorted(span, np.cumsum(lengths))
+    return np.split(spans["start"][span] + place, ends)[:len(lengths)]
+
 
+def without_repeats(docs: DataFrame, spans: DataFrame, rest: Callable[[str | None, np.ndarray], tuple], schema: str) -> DataFrame:
+    """Apply `rest` to every whole text and the starts of its repeated windows; `schema` names what it returns after the id."""
+    names = ["id", *(field.split()[0] for field in schema.split(","))]
 
-def without_repeats(docs: DataFrame, spans: DataFrame, rest: Callable[[str | None, list | None], tuple], schema: str) -> DataFrame:
-    """Apply `rest` to every whole text and its repeated windows; `schema` names what it returns after the id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(id_, *rest(text, own)) for id_, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-            names = ["id", *(field.split()[0] for field in schema.split(","))]
+        for batch in small_batches(batches):
+            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            rows = [(id_, *rest(text, own)) for id_, text, own in zip(ids, texts, window_starts(batch.column(2)), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names) if rows else batch.slice(0, 0)
 
     return docs.select("id", "text").join(spans, "id", "left").select("id", "text", "spans").mapInArrow(run, f"id long, {schema}")

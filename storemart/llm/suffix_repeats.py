@@ -7,15 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.llm.repeats import CROWD, WINDOW, covered, mixed, repeated_windows, with_texts, without_repeats
+from storemart.llm.common import small_batches
+from storemart.llm.repeats import CROWD, WINDOW, counting_up, covered, mixed, repeated_windows, struct_fields, with_texts, without_repeats
 
 #: Bytes whose hash ranks a landmark.
 GRAM = 16
 #: Bytes in one suffix array; a shard's blocks are sorted in such portions, whole landmarks together.
-PORTION = 2_000_000
+PORTION = 1_000_000
 #: Longest common prefix that is measured; no block is longer.
 LONGEST = 2 * WINDOW + GRAM
 
@@ -49,11 +51,13 @@ def induce(text: np.ndarray, wanted: np.ndarray, seeds: list[np.ndarray], upward
         return places[wanted[places]]
 
     def deal(places: np.ndarray) -> None:
+        if not len(places):
+            return
         symbols = text[places]
         order = np.argsort(symbols, kind="stable")
         symbols, places = symbols[order], places[order]
         cuts = np.flatnonzero(symbols[1:] != symbols[:-1]) + 1
-        for part in np.split(places, cuts) if len(places) else ():
+        for part in np.split(places, cuts):
             pending[text[part[0]]].append(part)
 
     for symbol in range(len(seeds)) if upward else reversed(range(len(seeds))):
@@ -144,14 +148,15 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.nda
     return values[nearest] - (np.arange(size) - heads[nearest])
 
 
-def first_holders(contents: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
-    """For every 50-byte window of each content, the smallest id of a content that holds the same bytes."""
-    sizes = np.array([len(content) for content in contents])
+def first_holders(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For every 50-byte window of each content, the smallest id of a content that holds the same bytes.
+
+    The contents lie end to end in `data`, and so do their windows in the result.
+    """
     starts = np.concatenate(([0], np.cumsum(sizes + 1)))
-    text = np.zeros(starts[-1] + 1, np.int16)
-    joined = np.frombuffer(b"\x00".join(contents) + b"\x00", np.uint8)
-    text[:-1] = joined.astype(np.int16) + 2
-    text[starts[1:] - 1] = 1
+    text = np.ones(starts[-1] + 1, np.int16)
+    text[np.repeat(starts[:-1], sizes) + counting_up(sizes)] = data.astype(np.int16) + 2
+    text[-1] = 0
     order = suffix_array(text)
     common = permuted_common_prefixes(text, order, starts[:-1])
     holders = np.append(np.repeat(ids, sizes + 1), np.iinfo(np.int64).max)
@@ -160,19 +165,19 @@ def first_holders(contents: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     least = np.minimum.reduceat(holders[order], groups)
     first = np.empty(len(text), np.int64)
     first[order] = np.repeat(least, np.diff(np.append(groups, len(text))))
-    return [first[s:s + n - WINDOW + 1] for s, n in zip(starts[:-1].tolist(), sizes.tolist(), strict=True)]
+    windows = sizes - WINDOW + 1
+    return first[np.repeat(starts[:-1], windows) + counting_up(windows)]
 
 
-def may_share_windows(contents: list[bytes], landmarks: np.ndarray) -> np.ndarray:
-    """Which contents can hold a 50-byte window of another one with the same landmark.
+def may_share_windows(data: np.ndarray, sizes: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Which contents, laid end to end, can hold a 50-byte window of another one with the same landmark.
 
     Such a window has 34 bytes beside the landmark, so the two contents agree
     on 16 bytes at least before or after it.
     """
-    sizes = np.array([len(content) for content in contents])
     ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(contents)), sizes)
-    ranks = rank_grams(np.frombuffer(b"".join(contents), np.uint8))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    ranks = rank_grams(data)
     places = np.flatnonzero(ranks == landmarks.view(np.uint64)[owner[:len(ranks)]])
     keys, owners = [], []
     for side, step in enumerate((-GRAM, GRAM)):
@@ -184,7 +189,7 @@ def may_share_windows(contents: list[bytes], landmarks: np.ndarray) -> np.ndarra
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
     met = (keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1])
-    possible = np.zeros(len(contents), bool)
+    possible = np.zeros(len(sizes), bool)
     # Equal keys lie together; all their owners count if any two differ.
     groups = np.concatenate(([0], np.cumsum(keys[1:] != keys[:-1])))[:len(keys)]
     shared = np.zeros(len(keys), bool)
@@ -196,42 +201,52 @@ def may_share_windows(contents: list[bytes], landmarks: np.ndarray) -> np.ndarra
 def compare_bytes(parts: DataFrame, docs: DataFrame) -> DataFrame:
     """The smallest id for each window of the blocks, from suffix arrays over shards that share landmarks."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for id_, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = bytes_of(text)
-                rows += [(p["landmark"], p["block"], p["last"], id_, data[p["start"]:p["start"] + p["n"] + WINDOW - 1]) for p in parts]
-            kinds = (*[pa.int64()] * 4, pa.binary())
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["landmark", "block", "last", "id", "content"])
+        for batch in small_batches(batches, 250):
+            texts = [bytes_of(text) for text in batch.column(1).to_pylist()]
+            lengths, parts = struct_fields(batch.column(2))
+            text_sizes = np.array([len(text) for text in texts], np.int64)
+            begins = np.repeat(np.cumsum(text_sizes) - text_sizes, lengths) + parts["start"]
+            sizes = parts["n"].astype(np.int64) + WINDOW - 1
+            data = np.frombuffer(b"".join(texts), np.uint8)[np.repeat(begins, sizes) + counting_up(sizes)]
+            offsets = np.concatenate(([0], np.cumsum(sizes)))
+            content = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+            ids = np.repeat(batch.column(0).to_numpy(), lengths)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(column) for column in (parts["landmark"], parts["block"], parts["last"], ids)), content],
+                names=["landmark", "block", "last", "id", "content"],
+            )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
+        waiting: list[pa.RecordBatch] = []
         size = 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > PORTION and row[0] != waiting[-1][0]:
-                    yield answered(waiting)
-                    waiting, size = [], 0
-                waiting.append(row)
-                size += len(row[4])
-        if waiting:
-            yield answered(waiting)
-
-    def answered(rows: list[tuple]) -> pa.RecordBatch:
-        landmarks, prints, lasts, ids, texts = zip(*rows, strict=True)
-        firsts = [np.full(len(text) - WINDOW + 1, id_) for text, id_ in zip(texts, ids, strict=True)]
-        compared = np.flatnonzero(may_share_windows(list(texts), np.array(landmarks))).tolist()
-        if compared:
-            found = first_holders([texts[i] for i in compared], np.array(ids)[compared])
-            for i, first in zip(compared, found, strict=True):
-                firsts[i] = first
-        sizes = np.array([len(first) for first in firsts])
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        first = np.concatenate(firsts)
-        wanted = first < np.array(lasts)[owner]
-        columns = np.array(prints)[owner[wanted]], first[wanted], np.int64(1) << place[wanted]
+            waiting.append(batch)
+            size += pc.sum(pc.binary_length(batch.column(4))).as_py() or 0
+            if size > PORTION:
+                # The last landmark may go on in the next batch.
+                landmarks = np.concatenate([part.column(0).to_numpy() for part in waiting])
+                whole = int(np.flatnonzero(landmarks != landmarks[-1])[-1]) + 1 if landmarks[0] != landmarks[-1] else 0
+                if whole:
+                    table = pa.Table.from_batches(waiting)
+                    yield answered(table.slice(0, whole))
+                    waiting = table.slice(whole).to_batches()
+                    size = sum(pc.sum(pc.binary_length(part.column(4))).as_py() for part in waiting)
+        if sum(map(len, waiting)):
+            yield answered(pa.Table.from_batches(waiting))
+
+    def answered(rows: pa.Table) -> pa.RecordBatch:
+        landmarks, prints, lasts, ids = (rows.column(i).to_numpy() for i in range(4))
+        contents = rows.column(4)
+        lengths = pc.binary_length(contents).to_numpy().astype(np.int64)
+        data = np.frombuffer(b"".join(contents.to_pylist()), np.uint8)
+        sizes = lengths - WINDOW + 1
+        owner, place = np.repeat(np.arange(len(sizes)), sizes), counting_up(sizes)
+        first = ids[owner]
+        compared = may_share_windows(data, lengths, landmarks)
+        if compared.any():
+            first[compared[owner]] = first_holders(data[np.repeat(compared, lengths)], lengths[compared], ids[compared])
+        wanted = first < lasts[owner]
+        columns = prints[owner[wanted]], first[wanted], np.int64(1) << place[wanted]
         # One row for each run of windows with the same first holder.
         heads = np.flatnonzero(np.concatenate(([True], (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])))[:len(columns[0])])
         windows = np.bitwise_or.reduceat(columns[2], heads) if len(heads) else columns[2]
@@ -254,9 +269,9 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     than `crowd` different surroundings are compared by fingerprints instead
     of one suffix array, with the same result.
     """
-    def rest(text: str | None, spans: list | None) -> tuple:
+    def rest(text: str | None, repeated: np.ndarray) -> tuple:
         data = byte_units(text)
-        gone = covered(len(data), spans)
+        gone = covered(len(data), repeated)
         kept = data[~gone].tobytes()
         runs = int((gone & ~np.concatenate(([False], gone))[:-1]).sum())
         return len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()

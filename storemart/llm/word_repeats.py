@@ -65,9 +65,9 @@ def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_colum
     be unique integers; rows that repeat one are judged as its copies, so
     none is removed for another. Other columns are ignored.
     """
-    def rest(text: str | None, spans: list | None) -> tuple:
+    def rest(text: str | None, repeated: np.ndarray) -> tuple:
         words = words_of(text)
-        gone = covered(len(words), spans)
+        gone = covered(len(words), repeated)
         kept = b" ".join(word for word, out in zip(words, gone.tolist(), strict=True) if not out)
         return len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass"), hashlib.sha256(kept).hexdigest()
 

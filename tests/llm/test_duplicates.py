@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storemart.llm import near_duplicates as near_duplicates_module
 from storemart.llm.near_duplicates import near_duplicates
+from storemart.llm.repeats import covered, window_starts
 from storemart.llm.suffix_repeats import permuted_common_prefixes, remove_repeated_bytes, suffix_array
 from storemart.llm.word_repeats import remove_repeated_words
 from tests.llm.rows import documents
@@ -63,6 +65,14 @@ def test_byte_strings_that_overlap_in_part(spark):
     assert got == by_hand({i: list(text.encode()) for i, text in texts.items()})
 
 
+def test_spans_are_read_without_a_python_object_for_each():
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("windows", pa.int64())]))
+    spans = pa.array([[], [(9, 1)], None, [(3, 0b1011), (70, 1 << 62)], []], kind)
+    for part, expected in ((spans, [[], [9], [], [3, 4, 6, 132], []]), (spans.slice(2, 2), [[], [3, 4, 6, 132]]), (spans.slice(0, 0), [])):
+        assert [own.tolist() for own in window_starts(part)] == expected
+    assert np.flatnonzero(covered(200, np.array([3, 4, 132]))).tolist() == [*range(3, 54), *range(132, 182)]
+
+
 @pytest.mark.parametrize("letters", [1, 2, 5])
 def test_suffix_array_and_common_prefixes(letters):
     for _ in range(200):
