@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storemart.operators import checks as ck
+from storemart.operators import stage as st
 from storemart.operators.stage import stage_costs
 from storemart.plans import incremental, jobs
 from tests.fixture import POS, POS_COLUMNS, write_fixture
@@ -69,3 +70,14 @@ def test_trading_gaps_list_the_open_month_without_sales(spark, tmp_path):
     assert jobs.trading_gaps(spark, write_fixture(spark, str(tmp_path / "whole"))).count() == 0
     gaps = jobs.trading_gaps(spark, write_fixture(spark, str(tmp_path / "gap"), [r for r in POS if r[0] != "T6"])).collect()
     assert [r.branch_code for r in gaps] == ["ST02"]
+
+
+def test_only_lines_with_copies_are_moved_to_find_the_kept_one(spark, monkeypatch):
+    lines = spark.range(0, 100, 1, 4).select(
+        (F.col("id") % 90).cast("string").alias("txn_id"), F.lit(1).alias("line_no"), F.col("id").cast("string").alias("source_file"),
+        F.spark_partition_id().alias("part"))
+    kept = st.dedupe_by_priority(lines)
+    rows = kept.withColumn("now", F.spark_partition_id()).collect()
+    assert len(rows) == 90 and all(r.part == r.now for r in rows if int(r.txn_id) >= 10)
+    monkeypatch.setattr(st, "REPEATED_KEYS", 0)
+    assert sorted(map(tuple, st.dedupe_by_priority(lines).collect())) == sorted(map(tuple, kept.collect()))
