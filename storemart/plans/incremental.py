@@ -29,8 +29,7 @@ OUT_COLUMNS = ["txn_id", "line_no", "txn_date", "branch_code", "item_code", "txn
 
 def _fact(kept: DataFrame, costs: DataFrame, s: Settings) -> DataFrame:
     staged = st.derive_amounts(kept.filter(~st.is_test_line(s)), s)
-    facts = fact_sales(st.sales_lines(staged, s), costs)
-    return facts.join(kept.select(*KEYS, "source_file"), KEYS).select(*OUT_COLUMNS)
+    return fact_sales(st.sales_lines(staged, s), costs, ("source_file",)).select(*OUT_COLUMNS)
 
 
 def _keep(spark: SparkSession, lines: DataFrame, root: str) -> str:
@@ -40,6 +39,19 @@ def _keep(spark: SparkSession, lines: DataFrame, root: str) -> str:
     return name
 
 
+def _step(lines: DataFrame, root: str) -> DataFrame:
+    """Write what several steps of a merge read, so that it is worked out once."""
+    path = f"{root}/steps/{uuid.uuid4().hex}"
+    lines.write.parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
+def _matching(lines: DataFrame, other: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Lines with (`left_semi`) or without (`left_anti`) an equal in the other table; NULL equals NULL."""
+    named = other.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    return lines.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], how)
+
+
 def _make_current(spark: SparkSession, name: str, version: int, root: str) -> None:
     spark.createDataFrame([(version, name)], "version int, name string").write.mode("append").parquet(f"{root}/kept_versions")
 
@@ -60,14 +72,17 @@ def merge_extract(spark: SparkSession, new_raw: DataFrame, root: str, s: Setting
     state = read_layer(spark, root, [name, "costs"])
     kept, costs = state[name], state["costs"]
     incoming = st.dedupe_by_priority(st.type_pos_lines(new_raw).drop("txn_text"))
-    current = kept.join(incoming.select(*KEYS), KEYS, "left_semi")
-    winners = st.dedupe_by_priority(current.unionByName(incoming))
-    changed = winners.join(current, [*winners.columns], "left_anti")
-    replaced = current.join(changed.select(*KEYS), KEYS, "left_semi")
+    # Keys meet first, so that whole lines are only shuffled where both sides have them.
+    met = _step(_matching(kept.select(*KEYS), incoming, KEYS, "left_semi"), root)
+    current = _step(_matching(kept, met, KEYS, "left_semi"), root)
+    both = st.dedupe_by_priority(current.unionByName(_matching(incoming, met, KEYS, "left_semi")))
+    winners = _matching(both, current, both.columns, "left_anti").unionByName(_matching(incoming, met, KEYS, "left_anti"))
+    changed = _step(winners, root)
+    replaced = _matching(current, changed, KEYS, "left_semi")
     dates = changed.select(F.to_date("txn_ts").alias("d")).union(replaced.select(F.to_date("txn_ts"))).distinct()
     days = [r[0] for r in dates.collect()]
     if days:
-        following = _keep(spark, kept.join(changed.select(*KEYS), KEYS, "left_anti").unionByName(changed), root)
+        following = _keep(spark, _matching(kept, replaced, KEYS, "left_anti").unionByName(changed), root)
         lines = spark.read.parquet(f"{root}/{following}").filter(F.to_date("txn_ts").isin(days))
         affected = _fact(lines, costs, s)
         (

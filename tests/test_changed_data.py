@@ -72,6 +72,18 @@ def test_trading_gaps_list_the_open_month_without_sales(spark, tmp_path):
     assert [r.branch_code for r in gaps] == ["ST02"]
 
 
+def test_a_merge_keeps_each_line_once_with_its_own_file(spark, tmp_path):
+    # Made up: a sale whose receipt number is missing, which equals no key by `=`.
+    unnumbered = (None, "1", "2025-03-03 15:00:00", "ST02", "C2", "M1", "1", "115.00", "0.00", "Card", "SALE", "a")
+    chain = write_fixture(spark, str(tmp_path / "chain"), [*POS, unnumbered])
+    raw = spark.read.parquet(os.path.join(chain, "pos_lines.parquet"))
+    costs = stage_costs(spark.read.parquet(os.path.join(chain, "item_cost_history.parquet")))
+    root = str(tmp_path / "state")
+    incremental.initialise(spark, raw.filter("source_file <> 'b'"), costs, root)
+    merged = incremental.merge_extract(spark, raw.filter("source_file = 'b'"), root)
+    assert {(r.txn_id, r.source_file) for r in merged.collect()} == {("T1", "a"), (None, "a"), ("T2", "b"), ("T3", "b"), ("T6", "b")}
+
+
 def test_only_lines_with_copies_are_moved_to_find_the_kept_one(spark, monkeypatch):
     lines = spark.range(0, 100, 1, 4).select(
         (F.col("id") % 90).cast("string").alias("txn_id"), F.lit(1).alias("line_no"), F.col("id").cast("string").alias("source_file"),
