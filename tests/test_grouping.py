@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from storemart.operators import frames
 from storemart.operators import stage as st
+from storemart.plans import jobs
+from tests import fixture
 
 
 def test_partitions_follow_the_rows_and_are_not_dealt_again(spark, monkeypatch):
@@ -20,3 +22,12 @@ def test_repeated_keys_are_found_across_partitions(spark, monkeypatch):
     monkeypatch.setattr(frames, "ROWS_TO_GROUP", 7)
     lines = spark.range(0, 100, 1, 4).select((F.col("id") % 90).alias("txn_id"), F.lit(None).cast("int").alias("line_no"))
     assert st.repeated_keys(lines).count() == 10
+
+
+def test_counting_transactions_at_several_grains_never_copies_lines(spark, tmp_path):
+    measures = jobs._measures(spark, fixture.write_fixture(spark, str(tmp_path)))
+    by = ["fiscal_year_no", "branch_code"]
+    found = measures.evaluate(["Transactions"], by, grains=[by, by[:1], []])
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    fine = measures.evaluate(["Transactions"], by).agg(F.sum("Transactions")).first()[0]
+    assert found.filter("fiscal_year_no is null").collect()[0]["Transactions"] == fine > 0
