@@ -57,6 +57,30 @@ def test_a_line_lost_in_staging_breaks_row_conservation(spark, tmp_path):
     assert (lossy.test_keys, lossy.violations, lossy.passed) == (1, 1, False)
 
 
+def test_raw_keys_are_counted_alike_with_few_and_many_copies(spark, tmp_path, monkeypatch):
+    # Made up: the key of T2's first line again, once as it was and once with a space.
+    copies = [("T2", *POS[2][1:]), ("T2 ", *POS[2][1:])]
+    raw = spark.read.parquet(os.path.join(write_fixture(spark, str(tmp_path / "chain"), [*POS, *copies]), "pos_lines.parquet"))
+    none = spark.createDataFrame([], "txn_id string")
+    few = ck.row_conservation_check(raw, none, none).first()
+    assert (few.raw_keys, few.test_keys, few.violations) == (8, 1, 7)
+    monkeypatch.setattr(st, "REPEATED_KEYS", 0)
+    assert ck.row_conservation_check(raw, none, none).first() == few
+
+
+def test_final_checks_read_lines_that_are_cleaned_once(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def stop(star, *_):
+        seen.extend(star.fact_sales.inputFiles())
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ck, "run_data_checks", stop)
+    with pytest.raises(RuntimeError):
+        jobs.run_data_checks(spark, write_fixture(spark, str(tmp_path / "chain")), None)
+    assert seen and not any("pos_lines.parquet" in path for path in seen)
+
+
 def test_a_year_without_ledger_fails_reconciliation(spark, tmp_path):
     chain = write_fixture(spark, str(tmp_path / "chain"))
     ledger = spark.read.parquet(os.path.join(chain, "gl_ledger.parquet")).filter("period <> '2025/02'").collect()
