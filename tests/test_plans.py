@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from storemart.plans import jobs
+from storemart.plans.reports import staged_sales_by_cutoff
 
 REPORTS = ["pnl_by_fiscal_year", "sales_vs_budget_monthly", "sales_last_year_monthly", "store_kpis_weekly",
            "category_sales_mix", "branch_pnl_monthly", "trading_gaps", "lifespan_violations", "star_key_checks"]
@@ -28,3 +30,10 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "period" in schema and "amount_excl" in schema
     assert "branch_code" not in schema and "account_code" not in schema
+
+
+def test_sales_by_cutoff_read_the_lines_only_with_the_result(spark):
+    lines = spark.range(1).select(F.lit("2025-03-01").cast("date").alias("txn_date"), F.lit(1).cast("decimal(18,2)").alias("net_incl"))
+    controls = spark.createDataFrame([], "period string, net_sales_excl_vat double")
+    assert [r.period for r in staged_sales_by_cutoff(lines, controls).collect()] == ["FY26 H1"]
+    staged_sales_by_cutoff(lines.filter(F.raise_error(F.lit("read too early")).isNull()), controls)
