@@ -37,3 +37,12 @@ def test_sales_by_cutoff_read_the_lines_only_with_the_result(spark):
     controls = spark.createDataFrame([], "period string, net_sales_excl_vat double")
     assert [r.period for r in staged_sales_by_cutoff(lines, controls).collect()] == ["FY26 H1"]
     staged_sales_by_cutoff(lines.filter(F.raise_error(F.lit("read too early")).isNull()), controls)
+
+
+CLEANED_ONCE = ["lfl_growth_by_year"]
+
+
+@pytest.mark.parametrize("name", CLEANED_ONCE)
+def test_reports_that_read_lines_often_clean_them_once(spark, data_root, name):
+    files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert files and not any("pos_lines.parquet" in path for path in files)
