@@ -39,7 +39,7 @@ def test_sales_by_cutoff_read_the_lines_only_with_the_result(spark):
     staged_sales_by_cutoff(lines.filter(F.raise_error(F.lit("read too early")).isNull()), controls)
 
 
-CLEANED_ONCE = ["lfl_growth_by_year", "growth_decomposition", "measures_at_any_grain"]
+CLEANED_ONCE = ["lfl_growth_by_year", "growth_decomposition", "measures_at_any_grain", "executive_summary"]
 
 
 @pytest.mark.parametrize("name", CLEANED_ONCE)
