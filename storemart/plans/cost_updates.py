@@ -19,9 +19,10 @@ from pyspark.sql.window import Window
 
 from storemart.config import DEFAULT, Settings
 from storemart.operators.model import FACT_SALES_COLUMNS, MONEY, fact_sales, join_effective
-from storemart.operators.stage import to_validity_intervals
+from storemart.operators.stage import derive_amounts, to_validity_intervals
 
 COST = ["item_code", "effective_from", "unit_cost_excl"]
+LINE = ["txn_id", "line_no", "txn_ts", "txn_date", "branch_code", "cashier", "item_code", "qty", "unit_price_incl", "discount_incl", "payment_type", "txn_type"]
 LOG = "version int, costs string, lines string, done boolean"
 
 
@@ -49,8 +50,13 @@ def _log(spark: SparkSession, root: str, *entry) -> None:
     spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
 
 
+def _by_date(facts: DataFrame) -> DataFrame:
+    """Each date's lines together, so that a date gets few files and no task sorts or opens all dates."""
+    return facts.hint("rebalance", "txn_date")
+
+
 def _replace_dates(spark: SparkSession, root: str, lines: str) -> None:
-    prepared = spark.read.parquet(f"{root}/{lines}")
+    prepared = _by_date(spark.read.parquet(f"{root}/{lines}"))
     prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("txn_date").parquet(f"{root}/fact_sales")
 
 
@@ -58,11 +64,15 @@ def current_fact(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/fact_sales").select(*FACT_SALES_COLUMNS)
 
 
-def initialise(spark: SparkSession, sales: DataFrame, costs: DataFrame, root: str) -> None:
-    """Build the state from staged trade lines and the cost intervals known so far."""
+def initialise(spark: SparkSession, sales: DataFrame, costs: DataFrame, root: str, s: Settings = DEFAULT) -> None:
+    """Build the state from staged trade lines and the cost intervals known so far.
+
+    Amounts follow from quantity, price and discount, so they are derived after the lines have moved to their dates.
+    """
     name = f"costs/{uuid.uuid4().hex}"
     costs.select(*COST).write.parquet(f"{root}/{name}")
-    fact_sales(sales, costs).write.mode("overwrite").partitionBy("txn_date").parquet(f"{root}/fact_sales")
+    lines = derive_amounts(_by_date(sales.select(*LINE)), s)
+    fact_sales(lines, costs).write.mode("overwrite").partitionBy("txn_date").parquet(f"{root}/fact_sales")
     _log(spark, root, 0, name, None, True)
 
 

@@ -56,3 +56,13 @@ def test_an_update_that_was_stopped_is_finished_by_the_next(spark, state, monkey
             cost_updates.update_costs(spark, rest, root)
     assert cost_updates.update_costs(spark, rest, root).count() == 0
     assert fact_rows(cost_updates.current_fact(spark, root)) == fact_rows(jobs.build_fact_sales(spark, chain))
+
+
+def test_each_date_of_the_fact_gets_one_file(spark, tmp_path):
+    chain, root = write_fixture(spark, str(tmp_path / "chain")), str(tmp_path / "state")
+    lines = sales_lines(jobs.staged_lines(spark, chain)).drop("line_no")
+    many = lines.crossJoin(spark.range(0, 40, 1, 8).selectExpr("cast(id as int) as line_no")).repartition(8)
+    cost_updates.initialise(spark, many, stage_costs(spark.createDataFrame([("M1", "2024-03-01", "40.00")], COSTS)), root)
+    files = list((tmp_path / "state" / "fact_sales").glob("txn_date=*/*.parquet"))
+    assert len(files) == lines.select("txn_date").distinct().count()
+    assert cost_updates.current_fact(spark, root).count() == 40 * lines.count()
