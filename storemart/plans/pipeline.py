@@ -22,7 +22,7 @@ from storemart.operators.model import STAR_TABLES, Staged, Star, build_star, sta
 from storemart.sources.layers import current_run, make_current, new_run, read_layer, write_layer
 from storemart.sources.raw import RAW_TABLES, Raw
 
-STAGED_TABLES = ("stg_pos_sales", "stg_pos_voids", "stg_branches", "stg_items", "stg_item_costs", "stg_accounts", "stg_ledger", "stg_budget")
+STAGED_TABLES = ("stg_branches", "stg_items", "stg_item_costs", "stg_accounts", "stg_ledger", "stg_budget")
 
 
 @dataclass(frozen=True)
@@ -97,18 +97,33 @@ def stop_at_first_failure(results: DataFrame, name_col: str, what: str) -> list:
     return rows
 
 
-def stage_layer(spark: SparkSession, raw: Raw, wh: Warehouse, s: Settings = DEFAULT) -> Staged:
-    """Clean the till lines once, run the staging gate on the written copy, and name the staged layer current when it passes."""
+def write_lines(spark: SparkSession, lines: DataFrame, root: str, s: Settings = DEFAULT) -> DataFrame:
+    """Write staged till lines by full replacement and read them back.
+
+    Sales, voids and unexplained lines are tables of their own in folders of
+    `stg_pos_lines`, so that no line is written twice.
+    """
+    parts = {"sales": st.sales_lines(lines, s), "voids": st.void_lines(lines, s), "unexplained": st.unexplained_lines(lines, s)}
+    write_layer({f"stg_pos_lines/kind={kind}": part for kind, part in parts.items()}, root)
+    return read_lines(spark, root)
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_layer(spark, root, ["stg_pos_lines"])["stg_pos_lines"].drop("kind")
+
+
+def stage_layer(spark: SparkSession, raw: Raw, wh: Warehouse, s: Settings = DEFAULT, repeated: DataFrame | None = None) -> Staged:
+    """Clean the till lines once, run the staging gate on the written copy, and name the staged layer current when it passes.
+
+    `repeated` are the `repeated_line_keys` of the raw lines if they are known.
+    """
     run = new_run(wh.layer("staged"))
-    write_layer({"stg_pos_lines": st.stage_pos_lines(raw.pos_lines, s)}, run)
-    pos = read_layer(spark, run, ["stg_pos_lines"])["stg_pos_lines"]
+    pos = write_lines(spark, st.stage_pos_lines(raw.pos_lines, s, repeated), run, s)
     staged = stage_all(raw, s, pos)
     first, last = budget_month_range(raw.budget_wide)
     gate = ck.staging_stop_checks(raw.pos_lines, staged, first, last, s)
     stop_at_first_failure(gate, "check_name", "staging gate")
     write_layer({
-        "stg_pos_sales": st.sales_lines(pos, s),
-        "stg_pos_voids": st.void_lines(pos, s),
         "stg_branches": staged.branches,
         "stg_items": staged.items,
         "stg_item_costs": staged.item_costs,
@@ -121,9 +136,9 @@ def stage_layer(spark: SparkSession, raw: Raw, wh: Warehouse, s: Settings = DEFA
 
 
 def read_staged(spark: SparkSession, run: str) -> Staged:
-    t = read_layer(spark, run, ("stg_pos_lines", *STAGED_TABLES))
+    t = read_layer(spark, run, STAGED_TABLES)
     return Staged(
-        pos_lines=t["stg_pos_lines"], branches=t["stg_branches"], items=t["stg_items"], item_costs=t["stg_item_costs"],
+        pos_lines=read_lines(spark, run), branches=t["stg_branches"], items=t["stg_items"], item_costs=t["stg_item_costs"],
         accounts=t["stg_accounts"], ledger=t["stg_ledger"], budget=t["stg_budget"],
     )
 

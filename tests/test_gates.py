@@ -73,6 +73,16 @@ def test_a_failed_build_leaves_the_last_tables_current(spark, tmp_path):
     assert spark.read.parquet(f"{first}/stg_pos_lines").count() == 6
 
 
+def test_each_staged_line_is_written_once(spark, tmp_path):
+    chain = fixture.write_fixture(spark, str(tmp_path))
+    jobs.build_star(spark, chain)
+    run = current_run(spark, f"{warehouse_for(spark, chain)}/staged")
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").schema("txn_id string").parquet(run)
+    assert written.filter("txn_id is not null").count() == spark.read.parquet(f"{run}/stg_pos_lines").count() == 6
+    kinds = spark.read.parquet(f"{run}/stg_pos_lines").groupBy("txn_type", "kind").count().collect()
+    assert {(r.txn_type, r.kind) for r in kinds} == {("SALE", "sales"), ("REFUND", "sales"), ("VOID", "voids")}
+
+
 def test_landed_rows_carry_the_load_time(spark, tmp_path):
     chain = fixture.write_fixture(spark, str(tmp_path))
     when = dt.datetime(2025, 4, 1, 6, tzinfo=dt.timezone.utc)
